@@ -8,9 +8,11 @@ temporary folder of its own; on a cluster the setting is required.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -29,9 +31,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@functools.lru_cache(maxsize=1)
+def code_fingerprint() -> str:
+    """A digest of the library's own source, so stored results of older code are not reused."""
+    root = Path(__file__).resolve().parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in {".py", ".sql"}:
+            digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def stable_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A folder for ``job`` that is the same on every run over the same inputs."""
-    digest = hashlib.sha1("\x1f".join(inputs).encode("utf-8")).hexdigest()[:16]
+    """A folder for ``job`` that is the same on every run of this code over the same inputs."""
+    digest = hashlib.sha1("\x1f".join((code_fingerprint(), *inputs)).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/segmentkit/{job}/{digest}"
 
 

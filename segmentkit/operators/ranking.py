@@ -6,6 +6,11 @@ each partition, and each row takes its offset inside its partition; the only thi
 crosses partitions is one count per partition, a table whose size is bounded by the
 partition count and is broadcast back. The order must be total (end it with a unique
 key) so the positions do not depend on how the input was partitioned.
+
+The tagged rows are read twice (for the counts and for the positions). Spark seeds its
+range sample with the id of the RDD being sampled, so two separately planned reads can
+cut the ranges differently; the tagged rows are therefore checkpointed once to the
+session's checkpoint folder, which also cuts the lineage before the second pass.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from segmentkit.config import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
@@ -40,12 +47,14 @@ def with_position(
     the two reads of the range shuffle differently.
     """
     n = _partitions(df, num_partitions)
+    checkpoint_root(df.sparkSession)
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_sk_mid", F.monotonically_increasing_id())
         .withColumn("_sk_part", F.shiftright(F.col("_sk_mid"), _LOCAL_BITS))
         .withColumn("_sk_local", F.col("_sk_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_sk_part").agg(F.count(F.lit(1)).alias("_sk_n"))
     # One row per partition: an unpartitioned window here is bounded by the partition count.

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read headered CSV; empty fields are missing. Types are inferred only without a schema."""
-    reader = spark.read.option("header", True).option("emptyValue", None)
+    reader = spark.read.option("header", True)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -17,8 +17,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a headered CSV folder with no row-label column.
 
-    Missing values become empty fields. The folder must not exist yet; the job commits
-    it by writing ``_SUCCESS`` only after every part is complete.
+    Missing values become empty fields and an empty string is written quoted. Spark's
+    CSV reader takes both back as NULL, so text columns should hold no empty strings
+    when a read-back must reproduce the rows. The folder must not exist yet; the job
+    commits it by writing ``_SUCCESS`` only after every part is complete.
     """
     (
         df.write.mode("errorifexists")
