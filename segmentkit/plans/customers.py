@@ -160,18 +160,16 @@ def customer_wrangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("customer_id", "split", *RAW_COLUMNS, "gender_Male", *[f"{c}_scaled" for c in SCALED_CANDIDATES])
 
 
-def segment(df: DataFrame, features: list[str], k: int, name: str, path: str, spark: SparkSession) -> DataFrame:
-    """Elbow sweep kept under ``path``, then the k fit's cluster as ``name``."""
-    fits = kmeans.elbow(df, features, ELBOW_KS, seed=KMEANS_SEED)
-    cached_table(spark, f"{path}/elbow_{name}", lambda: kmeans.inertia_table(spark, fits, name))
-    chosen = dict(fits)[k] if k in dict(fits) else kmeans.fit_kmeans(df, features, k, seed=KMEANS_SEED)
-    return chosen.assign(df, name=name)
-
-
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two unscaled k-means segmentations of the customers."""
+    """Two unscaled k-means segmentations of the customers, after elbow sweeps whose
+    inertia tables are kept beside the result."""
     path = stable_dir(spark, "customer_segments", data_dir, __version__)
     coded = feature_codes(customers(spark, data_dir))
-    one = segment(coded, MODEL1_FEATURES, MODEL1_K, "cluster_model1", path, spark)
-    two = segment(one, MODEL2_FEATURES, MODEL2_K, "cluster_model2", path, spark)
-    return two.select("customer_id", "gender_code", "under_40", "income_bin", "cluster_model1", "cluster_model2")
+    models = {"cluster_model1": MODEL1_FEATURES, "cluster_model2": MODEL2_FEATURES}
+    chosen = {"cluster_model1": MODEL1_K, "cluster_model2": MODEL2_K}
+    fits = kmeans.sweeps(coded, models, ELBOW_KS, seed=KMEANS_SEED)
+    out = coded
+    for name, sweep in fits.items():
+        cached_table(spark, f"{path}/elbow_{name}", lambda sweep=sweep, name=name: kmeans.inertia_table(spark, sweep, name))
+        out = dict(sweep)[chosen[name]].assign(out, name=name)
+    return out.select("customer_id", "gender_code", "under_40", "income_bin", "cluster_model1", "cluster_model2")
