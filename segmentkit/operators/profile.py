@@ -103,23 +103,43 @@ def missing_by_row(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _as_text(df: DataFrame, name: str):
+    """The value as exact text (NaN as NULL, -0.0 as 0.0), so columns of any type share one long column."""
+    value = clean_value(df, name)
+    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
+        value = value + F.lit(0.0)
+    return value.cast("string")
+
+
+def _long_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    wide = df.select(*[_as_text(df, c).alias(c) for c in cols])
+    return wide.unpivot([], list(cols), "column_name", "value").where(F.col("value").isNotNull())
+
+
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column_name, distinct_values): exact distinct non-missing values per column."""
+    """(column_name, distinct_values): exact distinct non-missing values per column.
+
+    The columns are unpivoted into one narrow (column_name, value) table and counted by a
+    grouped distinct, which shuffles two short fields per value instead of a copy of the
+    whole row per column.
+    """
     cols = list(columns) if columns is not None else df.columns
-    return per_column(df, {c: F.count_distinct(clean_value(df, c)) for c in cols}, "bigint", "distinct_values")
+    counts = _long_text(df, cols).groupBy("column_name").agg(F.count_distinct("value").alias("distinct_values"))
+    return schema_table(df, cols).join(counts, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")
+    )
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
     """(column_name, distinct_estimate) from HyperLogLog++ sketches with relative error ``rsd``.
 
-    Values are unpivoted to one long column (as text, exact for every type) so one
-    sketch per column is kept in a grouped aggregate, instead of one very wide row of
-    sketches. A column with no values estimates 0.
+    One sketch per column is kept in a grouped aggregate over the unpivoted values rather
+    than one very wide row of sketches. A column with no values estimates 0.
     """
     cols = list(columns) if columns is not None else df.columns
-    wide = df.select(*[clean_value(df, c).cast("string").alias(c) for c in cols])
-    long = wide.unpivot([], cols, "column_name", "value")
-    est = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate"))
+    est = _long_text(df, cols).groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("distinct_estimate")
+    )
     return schema_table(df, cols).join(est, "column_name", "left").select(
         "column_name", F.coalesce("distinct_estimate", F.lit(0)).cast("bigint").alias("distinct_estimate")
     )
