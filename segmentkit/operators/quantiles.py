@@ -2,10 +2,11 @@
 
 Exact quantiles interpolate linearly between order statistics: at h = (n - 1) * q the
 value is x[floor h] + (h - floor h) * (x[floor h + 1] - x[floor h]). Rather than hold a
-group's values in one task (as ``percentile`` does), the values are given global
-positions with the range-partitioned ranking, and only the two order statistics around
-each h are picked out by position, so the work spreads evenly even when one group holds
-most of the rows.
+group's values in one task (as ``percentile`` does), order statistics are found by rank:
+a bounded sketch brackets each quantile, one aggregate counts the values below the
+bracket, and only the values inside the bracket (about 6 / 10,000 of them) are given
+positions with the range-partitioned ranking. The work spreads evenly even when one group
+holds most of the rows, and the full sort is kept only as the fallback.
 """
 
 from __future__ import annotations
@@ -23,69 +24,155 @@ def _qname(q: float) -> str:
     return f"_q{int(round(q * 1_000_000))}"
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    groups: Sequence[str] = (),
-    tie_breakers: Sequence[str] = (),
-    names: Sequence[str] | None = None,
-    count_name: str = "n",
-) -> DataFrame:
-    """One row per group: ``count_name`` non-missing values and one column per quantile.
+SKETCH_ACCURACY = 10_000  # rank error of the bracketing sketch is n / SKETCH_ACCURACY
+BRACKET_MARGIN = 3.0 / SKETCH_ACCURACY  # brackets sit three sketch errors either side of q
+RANK_ALL_LIMIT = 20_000_000  # largest group for which every value is ranked
 
-    NULL is a group value of its own. A group whose values are all missing keeps its row
-    with n = 0 and NULL quantiles. ``tie_breakers`` (a unique key) lets the range
-    partitioner split runs of equal values across partitions.
-    """
-    names = list(names) if names else [_qname(q) for q in probs]
-    groups = list(groups)
-    present = df.where(~is_missing(df, value)).select(*groups, F.col(value).cast("double").alias("_v"), *tie_breakers)
-    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col("_v").asc()] + [F.col(t).asc() for t in tie_breakers]
-    ranked = with_position(present, order, name="_pos", start=0)
 
-    # Per group: its size and where it starts in the global order.
-    spans = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+def _group_key(groups: Sequence[str]):
+    """One struct key for the group columns; NULL fields compare equal inside a struct."""
+    return F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_all"))
+
+
+def _targets(spans: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Per (group, quantile): the two 0-based ranks around h = (n - 1) q and the fraction."""
     wanted = []
     for i, q in enumerate(probs):
         h = (F.col("_n") - F.lit(1)).cast("double") * F.lit(float(q))
         lo = F.floor(h)
-        hi = F.least(lo + F.lit(1), F.col("_n") - F.lit(1))
-        wanted.append(F.struct(F.lit(i).alias("_qi"), (h - lo).alias("_frac"), lo.alias("_lo"), hi.alias("_hi")))
-    targets = spans.select(*groups, "_first", F.explode(F.array(*wanted)).alias("_t")).select(
-        *groups,
-        F.col("_t._qi").alias("_qi"),
-        F.col("_t._frac").alias("_frac"),
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("_side"), (F.col("_first") + F.col("_t._lo")).alias("_at")),
-                F.struct(F.lit(1).alias("_side"), (F.col("_first") + F.col("_t._hi")).alias("_at")),
+        wanted.append(
+            F.struct(
+                F.lit(i).alias("_qi"), (h - lo).alias("_frac"), lo.alias("_rlo"),
+                F.least(lo + F.lit(1), F.col("_n") - F.lit(1)).alias("_rhi"),
             )
-        ).alias("_s"),
-    ).select(*groups, "_qi", "_frac", F.col("_s._side").alias("_side"), F.col("_s._at").alias("_pos"))
+        )
+    out = spans.select("*", F.explode(F.array(*wanted)).alias("_t"))
+    return out.select("*", "_t.*").drop("_t")
+
 
-    # Positions are global and unique, so the pick joins on position alone (no NULL keys).
-    picked = targets.join(ranked.select("_pos", "_v"), "_pos")
+def _interpolate(picked: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(_gk, one column per quantile) from rows (_gk, _qi, _frac, _side, _v)."""
     aggs = []
     for i, nm in enumerate(names):
         lo_v = F.max(F.when((F.col("_qi") == i) & (F.col("_side") == 0), F.col("_v")))
         hi_v = F.max(F.when((F.col("_qi") == i) & (F.col("_side") == 1), F.col("_v")))
         frac = F.max(F.when(F.col("_qi") == i, F.col("_frac")))
         aggs.append(F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(nm))
-    values = picked.groupBy(*groups).agg(*aggs)
+    return picked.groupBy("_gk").agg(*aggs)
 
-    sizes = df.groupBy(*groups).agg(F.count_if(~is_missing(df, value)).alias(count_name))
-    if not groups:
-        return _single(sizes, values, count_name, names)
-    cond = [sizes[g].eqNullSafe(values[g]) for g in groups]
-    return sizes.join(values, cond, "left").select(*[sizes[g] for g in groups], sizes[count_name], *[values[n] for n in names])
+
+def _ranked_statistics(present: DataFrame, probs: Sequence[float], names: Sequence[str], ties: Sequence[str]) -> DataFrame:
+    """Order statistics by ranking every value (one range-partitioned sort)."""
+    order = [F.col("_gk").asc(), F.col("_v").asc(), *[F.col(t).asc() for t in ties]]
+    ranked = with_position(present, order, name="_pos", start=0)
+    spans = ranked.groupBy("_gk").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    targets = _targets(spans, probs)
+    at = targets.select(
+        "_gk", "_qi", "_frac",
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("_side"), (F.col("_first") + F.col("_rlo")).alias("_pos")),
+            F.struct(F.lit(1).alias("_side"), (F.col("_first") + F.col("_rhi")).alias("_pos")),
+        )).alias("_s"),
+    ).select("_gk", "_qi", "_frac", "_s.*")
+    # Positions are global and unique, so the pick joins on position alone.
+    picked = at.join(ranked.select("_pos", "_v"), "_pos")
+    return _interpolate(picked, names)
+
+
+def _banded_statistics(present: DataFrame, probs: Sequence[float], names: Sequence[str], ties: Sequence[str]):
+    """Order statistics by ranking only the values inside sketch brackets.
+
+    A bounded-memory sketch per group gives, for each quantile, values below and above
+    it; one pass counts the values under the lower bracket and keeps the few values
+    between the brackets, and only those are ranked. Returns (result, ok) where ``ok``
+    says every wanted rank fell inside its bracket; it is checked on the small per-group
+    table, and a caller falls back to full ranking otherwise.
+    """
+    from segmentkit.operators.relational import bounded_broadcast
+
+    edges = []
+    for q in probs:
+        edges += [max(0.0, q - BRACKET_MARGIN), min(1.0, q + BRACKET_MARGIN)]
+    spans = present.groupBy("_gk").agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, SKETCH_ACCURACY).alias("_edges")
+    )
+    # Small tables (groups x quantiles) read more than once are checkpointed, so the
+    # sketch and the counting pass each run once.
+    targets = _targets(spans, probs).select(
+        "_gk", "_qi", "_frac", "_rlo", "_rhi",
+        F.element_at("_edges", F.col("_qi") * 2 + 1).alias("_lo"),
+        F.element_at("_edges", F.col("_qi") * 2 + 2).alias("_hi"),
+    ).checkpoint(eager=True)
+    brackets = bounded_broadcast(targets.select("_gk", "_qi", "_lo", "_hi"))
+    tagged = present.join(brackets, "_gk")
+    below = tagged.groupBy("_gk", "_qi").agg(
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
+    ).checkpoint(eager=True)
+    band = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select("_gk", "_qi", "_v", *ties)
+    order = [F.col("_gk").asc(), F.col("_qi").asc(), F.col("_v").asc(), *[F.col(t).asc() for t in ties]]
+    ranked = with_position(band, order, name="_pos", start=0)
+    starts = ranked.groupBy("_gk", "_qi").agg(F.min("_pos").alias("_first"))
+    plan = targets.join(below, ["_gk", "_qi"], "left").join(starts, ["_gk", "_qi"], "left")
+    plan = plan.withColumn(
+        "_ok",
+        F.coalesce(F.col("_below"), F.lit(0)) <= F.col("_rlo")
+    ).withColumn(
+        "_ok", F.col("_ok") & (F.col("_rhi") < F.coalesce(F.col("_below"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0)))
+    )
+    ok = plan.where(~F.col("_ok")).limit(1).count() == 0
+    at = plan.select(
+        "_gk", "_qi", "_frac",
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("_side"), (F.col("_first") + F.col("_rlo") - F.col("_below")).alias("_pos")),
+            F.struct(F.lit(1).alias("_side"), (F.col("_first") + F.col("_rhi") - F.col("_below")).alias("_pos")),
+        )).alias("_s"),
+    ).select("_gk", "_qi", "_frac", "_s.*")
+    picked = at.join(ranked.select("_pos", "_v"), "_pos")
+    return _interpolate(picked, names), ok
 
 
-def _single(sizes: DataFrame, values: DataFrame, count_name: str, names: Sequence[str]) -> DataFrame:
-    """Ungrouped case: both sides have exactly one row (values may have none)."""
-    tagged_sizes = sizes.withColumn("_one", F.lit(1))
-    tagged_values = values.withColumn("_one", F.lit(1))
-    return tagged_sizes.join(tagged_values, "_one", "left").select(count_name, *names)
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: Sequence[float],
+    groups: Sequence[str] = (),
+    tie_breakers: Sequence[str] = (),
+    names: Sequence[str] | None = None,
+    count_name: str = "n",
+    method: str = "auto",
+) -> DataFrame:
+    """One row per group: ``count_name`` non-missing values and one column per quantile.
+
+    NULL is a group value of its own. A group whose values are all missing keeps its row
+    with n = 0 and NULL quantiles. ``tie_breakers`` (a unique key) lets the range
+    partitioner split runs of equal values across partitions. ``method="banded"`` ranks
+    only the values between sketch brackets (falling back to full ranking if a bracket
+    misses); ``method="ranked"`` ranks every value; ``"auto"`` ranks every value while the
+    largest group holds at most ``RANK_ALL_LIMIT`` values, where one sort is cheaper than
+    the sketch and counting passes, and bands beyond.
+    """
+    names = list(names) if names else [_qname(q) for q in probs]
+    groups = list(groups)
+    ties = list(tie_breakers)
+    present = df.where(~is_missing(df, value)).select(
+        _group_key(groups).alias("_gk"), F.col(value).cast("double").alias("_v"), *ties
+    )
+    sizes = df.groupBy(_group_key(groups).alias("_gk")).agg(F.count_if(~is_missing(df, value)).alias(count_name))
+    if method == "auto":
+        sizes = sizes.checkpoint(eager=True)
+        largest = sizes.agg(F.max(count_name)).first()[0] or 0
+        method = "ranked" if largest <= RANK_ALL_LIMIT else "banded"
+    values = None
+    if method == "banded":
+        values, ok = _banded_statistics(present, probs, names, ties)
+        if not ok:
+            values = None
+    if values is None:
+        values = _ranked_statistics(present, probs, names, ties)
+
+    out = sizes.join(values, "_gk", "left")
+    return out.select(*[F.col("_gk")[g].alias(g) for g in groups], count_name, *names)
 
 
 def approx_quantiles(

@@ -205,3 +205,28 @@ def test_spearman_of_constant_input_is_null(spark):
     df = spark.createDataFrame([(i, 1.0, float(i)) for i in range(5)], "id long, x double, y double")
     r = hypothesis.spearman(df, "x", "y", ["id"]).first()
     assert r.statistic is None and r.p_value is None
+
+
+def _py_quantile(values, q):
+    s = sorted(values)
+    h = (len(s) - 1) * q
+    lo = math.floor(h)
+    hi = min(lo + 1, len(s) - 1)
+    return s[lo] if h == lo else s[lo] + (h - lo) * (s[hi] - s[lo])
+
+
+@pytest.mark.parametrize("method", ["banded", "ranked"])
+def test_quantiles_on_many_tied_values(spark, method):
+    rows = []
+    for i in range(30000):
+        g = None if i % 7 == 0 else ("hot" if i % 3 else "cold")
+        v = float(i % 50) if i % 2 else float((i * 7919) % 100003) / 3.0
+        rows.append((i, g, v))
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles(df, "v", probs, groups=["g"], tie_breakers=["id"], names=[f"q{i}" for i in range(6)], method=method)
+    for r in got.collect():
+        vals = [v for (_, g, v) in rows if g == r.g]
+        assert r.n == len(vals)
+        for i, q in enumerate(probs):
+            assert math.isclose(r[f"q{i}"], _py_quantile(vals, q), rel_tol=1e-12, abs_tol=1e-9)
