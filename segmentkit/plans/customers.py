@@ -173,3 +173,8 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         cached_table(spark, f"{path}/elbow_{name}", lambda sweep=sweep, name=name: kmeans.inertia_table(spark, sweep, name))
         out = dict(sweep)[chosen[name]].assign(out, name=name)
     return out.select("customer_id", "gender_code", "under_40", "income_bin", "cluster_model1", "cluster_model2")
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-form profile report of the raw customer table."""
+    return profile_report(customers(spark, data_dir), KEY)

@@ -106,3 +106,21 @@ def drop_multi_unit(df: DataFrame, column: str = "unitcnt") -> DataFrame:
 def single_unit_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that are not duplexes, triplexes or quadruplexes."""
     return drop_multi_unit(properties(spark, data_dir)).select("id", "unitcnt")
+
+
+def lookup_code_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property codes with no row in their lookup table: (lookup, code, records).
+
+    A data-quality check on the acquisition join: such codes silently get a NULL
+    description. NULL codes are not gaps.
+    """
+    props = properties(spark, data_dir)
+    out = None
+    for table, (code, _desc) in LOOKUPS.items():
+        lookup = read_table(spark, data_dir, table).select(code)
+        missing = props.where(F.col(code).isNotNull()).join(bounded_broadcast(lookup), code, "left_anti")
+        counted = missing.groupBy(code).agg(F.count(F.lit(1)).alias("records")).select(
+            F.lit(table).alias("lookup"), F.col(code).alias("code"), "records"
+        )
+        out = counted if out is None else out.unionByName(counted)
+    return out

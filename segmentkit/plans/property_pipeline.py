@@ -159,3 +159,16 @@ def export_snapshot_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.agg(F.count(F.lit(1)).alias("rows_written")).select(
         "rows_written", F.lit(len(snapshot.columns)).cast("int").alias("columns_written")
     )
+
+
+def logerror_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log error of the snapshot per county code: sales, mean, median and mean absolute error.
+
+    Where the valuation model errs most by county; NULL county is a group of its own.
+    """
+    snapshot = property_snapshot(spark, data_dir)
+    med = exact_quantiles(snapshot, "logerror", [0.5], groups=["fips"], tie_breakers=SNAPSHOT_KEY, names=["median_logerror"])
+    err = clean_value(snapshot, "logerror")
+    means = snapshot.groupBy("fips").agg(F.avg(err).alias("mean_logerror"), F.avg(F.abs(err)).alias("mean_absolute_error"))
+    out = med.join(means, med["fips"].eqNullSafe(means["fips"]), "left")
+    return out.select(med["fips"], F.col("n").alias("sales"), "mean_logerror", "median_logerror", "mean_absolute_error")

@@ -194,3 +194,12 @@ def test_snapshot_export_round_trip(spark, sf001):
     out = property_pipeline.export_snapshot_csv(spark, sf001).first()
     snap = property_snapshot(spark, sf001)
     assert out.rows_written == snap.count() and out.columns_written == len(snap.columns) == 43
+
+
+def test_customer_profile_sections(spark, sf0001):
+    from segmentkit.plans.customers import customer_profile
+
+    rows = customer_profile(spark, sf0001).collect()
+    assert {r.section for r in rows} == {"shape", "info", "numeric", "categorical", "missing_by_column", "missing_by_row", "outliers"}
+    shape = {r.metric: r.value for r in rows if r.section == "shape"}
+    assert shape == {"rows": "500", "columns": "5"}
