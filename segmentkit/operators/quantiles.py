@@ -27,6 +27,7 @@ def _qname(q: float) -> str:
 SKETCH_ACCURACY = 10_000  # rank error of the bracketing sketch is n / SKETCH_ACCURACY
 BRACKET_MARGIN = 3.0 / SKETCH_ACCURACY  # brackets sit three sketch errors either side of q
 RANK_ALL_LIMIT = 20_000_000  # largest group for which every value is ranked
+IN_MEMORY_LIMIT = 1_000_000  # largest group whose values one task may hold (``percentile``)
 
 
 def _group_key(groups: Sequence[str]):
@@ -148,9 +149,11 @@ def exact_quantiles(
     with n = 0 and NULL quantiles. ``tie_breakers`` (a unique key) lets the range
     partitioner split runs of equal values across partitions. ``method="banded"`` ranks
     only the values between sketch brackets (falling back to full ranking if a bracket
-    misses); ``method="ranked"`` ranks every value; ``"auto"`` ranks every value while the
-    largest group holds at most ``RANK_ALL_LIMIT`` values, where one sort is cheaper than
-    the sketch and counting passes, and bands beyond.
+    misses); ``method="ranked"`` ranks every value; ``method="in_memory"`` uses Spark's
+    ``percentile``, which holds a group's values in one task. ``"auto"`` checks the group
+    sizes first: up to ``IN_MEMORY_LIMIT`` values per group ``percentile`` is safe and
+    cheapest, up to ``RANK_ALL_LIMIT`` one sort beats the sketch and counting passes, and
+    beyond that the values are banded.
     """
     names = list(names) if names else [_qname(q) for q in probs]
     groups = list(groups)
@@ -162,9 +165,15 @@ def exact_quantiles(
     if method == "auto":
         sizes = sizes.checkpoint(eager=True)
         largest = sizes.agg(F.max(count_name)).first()[0] or 0
-        method = "ranked" if largest <= RANK_ALL_LIMIT else "banded"
+        if largest <= IN_MEMORY_LIMIT:
+            method = "in_memory"
+        else:
+            method = "ranked" if largest <= RANK_ALL_LIMIT else "banded"
     values = None
-    if method == "banded":
+    if method == "in_memory":
+        qs = present.groupBy("_gk").agg(F.percentile("_v", [float(q) for q in probs]).alias("_qs"))
+        values = qs.select("_gk", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
+    elif method == "banded":
         values, ok = _banded_statistics(present, probs, names, ties)
         if not ok:
             values = None

@@ -13,7 +13,7 @@ from segmentkit.config import fresh_dir, stable_dir
 from segmentkit.functions.missing import clean_value
 from segmentkit.operators import clean, hypothesis, profile
 from segmentkit.operators.clean import handle_missing_values
-from segmentkit.operators.quantiles import exact_quantiles
+from segmentkit.operators.quantiles import exact_quantiles, long_numeric
 from segmentkit.operators.sampling import SEED, split_data
 from segmentkit.plans.properties import SNAPSHOT_KEY, drop_multi_unit, property_snapshot
 from segmentkit.sources.files import read_csv, write_csv
@@ -43,7 +43,11 @@ def label_halves(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def profile_report(df: DataFrame, key: Sequence[str], k: float = 1.5) -> DataFrame:
     """Long-form profile: (section, column_name, metric, value) over shape, column info,
-    numeric and text descriptions, missing values by column and by row, and outliers."""
+    numeric and text descriptions, missing values by column and by row, and outliers.
+
+    The numeric description is computed once (checkpointed, one row per column) and its
+    quartiles also give the Tukey fences of the continuous columns.
+    """
     def long(section: str, frame: DataFrame, name_col: str | None, metrics: Sequence[str]) -> DataFrame:
         name = F.col(name_col) if name_col else F.lit(None).cast("string")
         cast = frame.select(name.alias("column_name"), *[F.col(m).cast("string").alias(m) for m in metrics])
@@ -51,16 +55,25 @@ def profile_report(df: DataFrame, key: Sequence[str], k: float = 1.5) -> DataFra
             F.lit(section).alias("section"), "column_name", "metric", "value"
         )
 
-    outliers = clean.outlier_report(df, key, k).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("outliers"), F.first("lower").alias("lower"), F.first("upper").alias("upper")
+    numeric = profile.describe_numeric(df, key, exclude=key).checkpoint(eager=True)
+    continuous = profile.continuous_feature_names(df, exclude=key)
+    fences = numeric.where(F.col("column_name").isin(continuous)).select(
+        "column_name",
+        (F.col("q25") - F.lit(k) * (F.col("q75") - F.col("q25"))).alias("lower"),
+        (F.col("q75") + F.lit(k) * (F.col("q75") - F.col("q25"))).alias("upper"),
+    )
+    values = long_numeric(df, continuous, key).join(F.broadcast(fences), "column_name")
+    outliers = values.groupBy("column_name").agg(
+        F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))).alias("outliers"),
+        F.first("lower").alias("lower"),
+        F.first("upper").alias("upper"),
     )
     by_col = profile.missing_by_column(df, exclude=key).withColumn("name", F.col("num_rows_missing").cast("string"))
     by_row = profile.missing_by_row(df, exclude=key).withColumn("name", F.col("num_cols_missing").cast("string"))
     parts = [
         long("shape", profile.table_shape(df), None, ["rows", "columns"]),
         long("info", profile.column_info(df), "column_name", ["position", "data_type", "non_missing"]),
-        long("numeric", profile.describe_numeric(df, key, exclude=key), "column_name",
-             ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
+        long("numeric", numeric, "column_name", ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
         long("categorical", profile.describe_categorical(df), "column_name", ["count", "unique", "top", "freq"]),
         long("missing_by_column", by_col, "name", ["percent_rows_missing", "num_cols"]),
         long("missing_by_row", by_row, "name", ["percent_cols_missing", "num_rows"]),

@@ -215,7 +215,7 @@ def _py_quantile(values, q):
     return s[lo] if h == lo else s[lo] + (h - lo) * (s[hi] - s[lo])
 
 
-@pytest.mark.parametrize("method", ["banded", "ranked"])
+@pytest.mark.parametrize("method", ["banded", "ranked", "in_memory", "auto"])
 def test_quantiles_on_many_tied_values(spark, method):
     rows = []
     for i in range(30000):
