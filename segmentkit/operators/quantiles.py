@@ -27,7 +27,7 @@ def _qname(q: float) -> str:
 SKETCH_ACCURACY = 10_000  # rank error of the bracketing sketch is n / SKETCH_ACCURACY
 BRACKET_MARGIN = 3.0 / SKETCH_ACCURACY  # brackets sit three sketch errors either side of q
 RANK_ALL_LIMIT = 20_000_000  # largest group for which every value is ranked
-IN_MEMORY_LIMIT = 1_000_000  # largest group whose values one task may hold (``percentile``)
+IN_MEMORY_LIMIT = 1_000_000  # largest group whose values one task may hold and sort
 
 
 def _group_key(groups: Sequence[str]):
@@ -62,6 +62,22 @@ def _interpolate(picked: DataFrame, names: Sequence[str]) -> DataFrame:
     return picked.groupBy("_gk").agg(*aggs)
 
 
+def _in_memory_statistics(present: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Order statistics from each group's sorted values held in one task; only for groups
+    whose size has been checked against ``IN_MEMORY_LIMIT``."""
+    arrays = present.groupBy("_gk").agg(F.sort_array(F.collect_list("_v")).alias("_a"))
+    n = F.size("_a")
+    cols = []
+    for q, nm in zip(probs, names):
+        h = (n - F.lit(1)).cast("double") * F.lit(float(q))
+        lo = F.floor(h)
+        frac = h - lo
+        x_lo = F.element_at("_a", (lo + F.lit(1)).cast("int"))
+        x_hi = F.element_at("_a", F.least(lo + F.lit(2), n).cast("int"))
+        cols.append(F.when(frac == 0, x_lo).otherwise(x_lo + frac * (x_hi - x_lo)).alias(nm))
+    return arrays.select("_gk", *cols)
+
+
 def _ranked_statistics(present: DataFrame, probs: Sequence[float], names: Sequence[str], ties: Sequence[str]) -> DataFrame:
     """Order statistics by ranking every value (one range-partitioned sort)."""
     order = [F.col("_gk").asc(), F.col("_v").asc(), *[F.col(t).asc() for t in ties]]
@@ -149,10 +165,9 @@ def exact_quantiles(
     with n = 0 and NULL quantiles. ``tie_breakers`` (a unique key) lets the range
     partitioner split runs of equal values across partitions. ``method="banded"`` ranks
     only the values between sketch brackets (falling back to full ranking if a bracket
-    misses); ``method="ranked"`` ranks every value; ``method="in_memory"`` uses Spark's
-    ``percentile``, which holds a group's values in one task. ``"auto"`` checks the group
-    sizes first: up to ``IN_MEMORY_LIMIT`` values per group ``percentile`` is safe and
-    cheapest, up to ``RANK_ALL_LIMIT`` one sort beats the sketch and counting passes, and
+    misses); ``method="ranked"`` ranks every value; ``method="in_memory"`` sorts each
+    group's values inside one task. ``"auto"`` checks the group sizes first: up to
+    ``IN_MEMORY_LIMIT`` values per group holding them is safe and cheapest, up to ``RANK_ALL_LIMIT`` one sort beats the sketch and counting passes, and
     beyond that the values are banded.
     """
     names = list(names) if names else [_qname(q) for q in probs]
@@ -171,8 +186,7 @@ def exact_quantiles(
             method = "ranked" if largest <= RANK_ALL_LIMIT else "banded"
     values = None
     if method == "in_memory":
-        qs = present.groupBy("_gk").agg(F.percentile("_v", [float(q) for q in probs]).alias("_qs"))
-        values = qs.select("_gk", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
+        values = _in_memory_statistics(present, probs, names)
     elif method == "banded":
         values, ok = _banded_statistics(present, probs, names, ties)
         if not ok:

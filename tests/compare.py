@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -38,22 +37,30 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of(values, digits: int = 9) -> Counter:
-    return Counter(tuple(_norm(v, digits) for v in row) for row in values)
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    return a == b
 
 
-def compare(spark_df, con, sql: str, digits: int = 9) -> tuple[bool, str]:
-    """Same column names and the same multiset of rows (floats to ``digits`` significant digits)."""
+def _sort_key(row, digits: int):
+    return tuple((0, "") if v is None else (1, str(_norm(v, digits))) for v in row)
+
+
+def compare(spark_df, con, sql: str, digits: int = 6, rel: float = 1e-9) -> tuple[bool, str]:
+    """Same column names and the same rows in any order; floats equal to ``rel``."""
     res = con.execute(sql)
     dnames = [d[0] for d in res.description]
-    drows = res.fetchall()
+    drows = [tuple(_norm(v, 17) for v in r) for r in res.fetchall()]
     snames = spark_df.columns
     if snames != dnames:
         return False, f"columns differ: {snames} vs {dnames}"
-    srows = [tuple(r) for r in spark_df.collect()]
-    a, b = rows_of(srows, digits), rows_of(drows, digits)
-    if a == b:
-        return True, f"{len(srows)} rows"
-    only_s = list((a - b).elements())[:3]
-    only_d = list((b - a).elements())[:3]
-    return False, f"{len(srows)} vs {len(drows)} rows; spark only {only_s}; duckdb only {only_d}"
+    srows = [tuple(_norm(v, 17) for v in r) for r in spark_df.collect()]
+    if len(srows) != len(drows):
+        return False, f"{len(srows)} vs {len(drows)} rows"
+    a = sorted(srows, key=lambda r: _sort_key(r, digits))
+    b = sorted(drows, key=lambda r: _sort_key(r, digits))
+    for x, y in zip(a, b):
+        if not all(_close(u, v, rel) for u, v in zip(x, y)):
+            return False, f"first difference: spark {x} vs duckdb {y}"
+    return True, f"{len(srows)} rows"
