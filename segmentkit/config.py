@@ -28,6 +28,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="segmentkit-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
+    if not spark.sparkContext.getCheckpointDir():
+        # DataFrame.checkpoint writes through the SparkContext, so it must know the folder too.
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
