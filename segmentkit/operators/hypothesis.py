@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentkit.functions.distributions import f_upper, normal_two_sided, t_two_sided, t_upper
@@ -91,14 +91,28 @@ def levene_median(groups: DataFrame, key: Sequence[str], alpha: float = ALPHA) -
     return _result(row, F.col("_w"), F.col("_d2"), p, alpha)
 
 
+DISTINCT_RANK_LIMIT = 1_000_000  # distinct values ranked from their counts in one small window
+
+
 def value_ranks(df: DataFrame, value: str, key: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per distinct value: its average rank ``_rank``, tie size ``_t`` and ``extra`` sums."""
+    """One row per distinct value: its average rank ``_rank``, tie size ``_t`` and ``extra`` sums.
+
+    The rows are first reduced to one count per distinct value (a partial aggregate).
+    When that table is small (checked against ``DISTINCT_RANK_LIMIT``), ranks are running
+    sums of the counts over it; otherwise every row is ranked by the range-partitioned
+    sort and each value's rank is the middle of its first and last position.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).cast("double").alias("_t"), *extra).checkpoint(eager=True)
+    if counts.limit(DISTINCT_RANK_LIMIT + 1).count() <= DISTINCT_RANK_LIMIT:
+        # At most DISTINCT_RANK_LIMIT rows reach this window.
+        upto = Window.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        last = F.sum("_t").over(upto)
+        return counts.withColumn("_rank", last - (F.col("_t") - F.lit(1.0)) / F.lit(2.0))
     ranked = with_position(df, [F.col(value).asc(), *[F.col(k).asc() for k in key]], name="_pos", start=1)
-    return ranked.groupBy(value).agg(
-        ((F.min("_pos") + F.max("_pos")).cast("double") / F.lit(2.0)).alias("_rank"),
-        F.count(F.lit(1)).cast("double").alias("_t"),
-        *extra,
+    spans = ranked.groupBy(value).agg(
+        ((F.min("_pos") + F.max("_pos")).cast("double") / F.lit(2.0)).alias("_rank")
     )
+    return counts.join(spans, value)
 
 
 def mann_whitney(groups: DataFrame, key: Sequence[str], alpha: float = ALPHA) -> DataFrame:

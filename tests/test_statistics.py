@@ -150,3 +150,10 @@ def test_spearman_matches_ranked_pearson(spark, samples):
     rho = cov / math.sqrt(sum((a - mx) ** 2 for a in rx) * sum((b - my) ** 2 for b in ry))
     r = hypothesis.spearman(df, "x", "y", ["id"]).first()
     assert r.n1 == 45 and math.isclose(r.statistic, rho, rel_tol=1e-9)
+
+
+def test_rank_tests_agree_when_every_row_is_ranked(spark, groups, monkeypatch):
+    small = hypothesis.mann_whitney(groups, ["id"]).first()
+    monkeypatch.setattr(hypothesis, "DISTINCT_RANK_LIMIT", 0)
+    large = hypothesis.mann_whitney(groups, ["id"]).first()
+    assert small.statistic == large.statistic and math.isclose(small.p_value, large.p_value, rel_tol=1e-12)
