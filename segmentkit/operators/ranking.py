@@ -102,3 +102,25 @@ def head_rows(df: DataFrame, key: Sequence[str], n: int, name: str = "position")
     top = df.orderBy(*[F.col(k).asc() for k in key]).limit(n)
     # At most n rows reach this window.
     return top.withColumn(name, F.row_number().over(Window.orderBy(*[F.col(k).asc() for k in key])).cast("int"))
+
+
+def cut_rows(df: DataFrame, order: Sequence[Column], names: Sequence[str], ranks: Sequence[int]) -> dict:
+    """The order key of the rows at 1-based ``ranks`` in ``order``: {rank: tuple}.
+
+    Only the order columns are ranked, so the wide rows never move; ranks outside
+    1..n are left out. ``names`` name the order columns, in order.
+    """
+    narrow = df.select(*[c.alias(n) for c, n in zip(order, names)])
+    ranked = with_position(narrow, [F.col(n).asc() for n in names], name="_sk_rank", start=1)
+    picked = ranked.where(F.col("_sk_rank").isin([int(r) for r in ranks])).collect()
+    return {r["_sk_rank"]: tuple(r[n] for n in names) for r in picked}
+
+
+def at_or_before(df: DataFrame, order: Sequence[Column], names: Sequence[str], cut: tuple | None) -> Column:
+    """True where the row's order key is at or before ``cut`` (False for every row when None)."""
+    if cut is None:
+        return F.lit(False)
+    types = [df.select(c.alias(n)).schema[n].dataType for c, n in zip(order, names)]
+    row = F.struct(*[c.alias(n) for c, n in zip(order, names)])
+    bound = F.struct(*[F.lit(v).cast(t).alias(n) for v, t, n in zip(cut, types, names)])
+    return row <= bound

@@ -8,12 +8,13 @@ validate the rest, all computed in double precision.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.operators.ranking import with_position
+from segmentkit.operators.ranking import at_or_before, cut_rows, with_position
 
 SEED = 666  # seed of the project's splits
 TRAIN_VALIDATE_SHARE = 0.8
@@ -49,10 +50,22 @@ def split_data(
     train_share: float = TRAIN_SHARE,
     tv_share: float = TRAIN_VALIDATE_SHARE,
 ) -> DataFrame:
-    """Append ``name`` = train, validate or test, with exact sizes."""
-    order = [seeded_hash(key, seed).asc(), *[F.col(k).asc() for k in key]]
-    ranked = with_position(df, order, name="_sk_pos", start=1, total="_sk_n")
-    return ranked.withColumn(name, _cut(F.col("_sk_pos"), F.col("_sk_n"), train_share, tv_share)).drop("_sk_pos", "_sk_n")
+    """Append ``name`` = train, validate or test, with exact sizes.
+
+    Only the narrow (hash, key) table is ranked, to find the last train row and the last
+    validate row; every row is then labelled by comparing its (hash, key) with those two,
+    a projection that never shuffles the full rows.
+    """
+    n = df.count()
+    a = math.floor(float(tv_share) * float(n))
+    train = math.floor(float(train_share) * float(a))
+    names = ["_sk_h", *[f"_sk_k{i}" for i in range(len(key))]]
+    order = [seeded_hash(key, seed), *[F.col(k) for k in key]]
+    cuts = cut_rows(df, order, names, [r for r in (train, a) if r >= 1])
+    in_train = at_or_before(df, order, names, cuts.get(train))
+    in_first = at_or_before(df, order, names, cuts.get(a))
+    label = F.when(in_train, F.lit("train")).when(in_first, F.lit("validate")).otherwise(F.lit("test"))
+    return df.withColumn(name, label)
 
 
 def split_stratified(
