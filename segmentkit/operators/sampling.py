@@ -79,15 +79,40 @@ def split_stratified(
 ) -> DataFrame:
     """The exact split applied within each stratum (NULL a stratum of its own).
 
-    One ranked pass orders rows by (stratum, hash, key); a stratum's rows are then
-    numbered from its first position, found by a small per-stratum aggregate.
+    Only the narrow (stratum, hash, key) table is ranked; per stratum the last train and
+    the last validate row are found by position, and every row is labelled by comparing
+    its (hash, key) with its stratum's two cut rows. The cut table has one row per stratum
+    and is broadcast only after its size is checked.
     """
-    order = [F.col(stratum).asc_nulls_first(), seeded_hash(key, seed).asc(), *[F.col(k).asc() for k in key]]
-    ranked = with_position(df, order, name="_sk_pos", start=1)
-    spans = ranked.groupBy(stratum).agg(F.min("_sk_pos").alias("_sk_first"), F.count(F.lit(1)).alias("_sk_n"))
-    spans = spans.withColumnRenamed(stratum, "_sk_stratum")
-    joined = ranked.join(spans, ranked[stratum].eqNullSafe(spans["_sk_stratum"]))
-    inner = F.col("_sk_pos") - F.col("_sk_first") + F.lit(1)
-    return joined.withColumn(name, _cut(inner, F.col("_sk_n"), train_share, tv_share)).drop(
-        "_sk_pos", "_sk_first", "_sk_n", "_sk_stratum"
+    from segmentkit.operators.relational import bounded_broadcast
+
+    names = ["_sk_h", *[f"_sk_k{i}" for i in range(len(key))]]
+    order = [seeded_hash(key, seed), *[F.col(k) for k in key]]
+    narrow = df.select(F.col(stratum).alias("_sk_s"), *[c.alias(n) for c, n in zip(order, names)])
+    ranked = with_position(
+        narrow, [F.col("_sk_s").asc_nulls_first(), *[F.col(n).asc() for n in names]], name="_sk_pos", start=1
+    )
+    spans = ranked.groupBy("_sk_s").agg(F.min("_sk_pos").alias("_sk_first"), F.count(F.lit(1)).alias("_sk_n"))
+    a = F.floor(F.lit(float(tv_share)) * F.col("_sk_n").cast("double"))
+    train = F.floor(F.lit(float(train_share)) * a.cast("double"))
+    spans = spans.select(
+        "_sk_s",
+        (F.col("_sk_first") + train - F.lit(1)).alias("_sk_train_at"),
+        (F.col("_sk_first") + a - F.lit(1)).alias("_sk_first_at"),
+        (train >= 1).alias("_sk_has_train"),
+        (a >= 1).alias("_sk_has_first"),
+    )
+    key_row = F.struct(*[F.col(n) for n in names])
+    at_train = ranked.select(F.col("_sk_pos").alias("_sk_train_at"), key_row.alias("_sk_t1"))
+    at_first = ranked.select(F.col("_sk_pos").alias("_sk_first_at"), key_row.alias("_sk_t2"))
+    cuts = spans.join(at_train, "_sk_train_at", "left").join(at_first, "_sk_first_at", "left")
+    cuts = cuts.select("_sk_s", "_sk_has_train", "_sk_has_first", "_sk_t1", "_sk_t2").checkpoint(eager=True)
+
+    row = F.struct(*[c.alias(n) for c, n in zip(order, names)])
+    joined = df.join(bounded_broadcast(cuts), F.col(stratum).eqNullSafe(F.col("_sk_s")), "left")
+    label = (
+        F.when(F.col("_sk_has_train") & (row <= F.col("_sk_t1")), F.lit("train"))
+        .when(F.col("_sk_has_first") & (row <= F.col("_sk_t2")), F.lit("validate"))
+        .otherwise(F.lit("test"))
     )
+    return joined.withColumn(name, label).drop("_sk_s", "_sk_has_train", "_sk_has_first", "_sk_t1", "_sk_t2")

@@ -230,3 +230,11 @@ def test_quantiles_on_many_tied_values(spark, method):
         assert r.n == len(vals)
         for i, q in enumerate(probs):
             assert math.isclose(r[f"q{i}"], _py_quantile(vals, q), rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_stratified_split_is_independent_of_partitioning(spark):
+    rows = [(i, ["a", "b", None][i % 3]) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, s string")
+    one = {r.id: r.split for r in split_stratified(df.repartition(2), "s", ["id"]).collect()}
+    two = {r.id: r.split for r in split_stratified(df.repartition(9).sortWithinPartitions(F.desc("id")), "s", ["id"]).collect()}
+    assert one == two and len(one) == 900
