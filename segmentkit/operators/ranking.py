@@ -26,9 +26,12 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    """Range partitions: as many as the input has (so each stays about one input split),
+    and at least ``spark.sql.shuffle.partitions``."""
     if num_partitions:
         return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
 
 
 def with_position(
