@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from segmentkit.functions.missing import nan_to_null, with_row_missing_count
 from segmentkit.operators import clean, profile
