@@ -185,3 +185,26 @@ def logerror_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     means = snapshot.groupBy("fips").agg(F.avg(err).alias("mean_logerror"), F.avg(F.abs(err)).alias("mean_absolute_error"))
     out = med.join(means, med["fips"].eqNullSafe(means["fips"]), "left")
     return out.select(med["fips"], F.col("n").alias("sales"), "mean_logerror", "median_logerror", "mean_absolute_error")
+
+
+def logerror_by_value_decile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log error of the snapshot per tax-value decile: where the valuation model is least reliable.
+
+    Rows are ordered by tax value (missing last, ties by the snapshot key); the row at
+    position p of n falls in decile floor(10 (p - 1) / n) + 1. Per decile: sales, the tax
+    value range, mean log error and mean absolute log error.
+    """
+    from segmentkit.operators.ranking import rank_rows
+
+    snapshot = property_snapshot(spark, data_dir).select(*SNAPSHOT_KEY, "taxvaluedollarcnt", "logerror")
+    ranked = rank_rows(snapshot, "taxvaluedollarcnt", SNAPSHOT_KEY, name="_pos")
+    n = snapshot.count()
+    decile = (F.floor(F.lit(10.0) * (F.col("_pos") - F.lit(1)).cast("double") / F.lit(float(max(n, 1)))) + F.lit(1)).cast("int")
+    err = clean_value(snapshot, "logerror")
+    return ranked.withColumn("decile", decile).groupBy("decile").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.min("taxvaluedollarcnt").alias("min_tax_value"),
+        F.max("taxvaluedollarcnt").alias("max_tax_value"),
+        F.avg(err).alias("mean_logerror"),
+        F.avg(F.abs(err)).alias("mean_absolute_error"),
+    )
