@@ -48,14 +48,23 @@ def latest_rows(transactions: DataFrame) -> DataFrame:
 
 
 def merge_latest(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The stored table after merging a raw batch of transactions."""
+    """The stored table after merging a raw batch of transactions.
+
+    Only parcels named by the batch's latest rows are recomputed; the stored rows of every
+    other parcel pass through an anti-join against that parcel list (bounded by the batch,
+    so usually broadcast), without being aggregated again.
+    """
     fresh = latest_rows(batch)
     if stored is None:
         return fresh
-    both = stored.select(*LATEST_SCHEMA.fieldNames()).unionByName(fresh)
-    both = both.withColumnRenamed("transaction_id", "id")
-    kept = latest_per_key(both, "parcelid", "transactiondate", unique="id")
-    return kept.select(F.col("id").alias("transaction_id"), "parcelid", "transactiondate", "logerror")
+    stored = stored.select(*LATEST_SCHEMA.fieldNames())
+    affected = fresh.select("parcelid").distinct()
+    untouched = stored.join(affected, "parcelid", "left_anti")
+    touched = stored.join(affected, "parcelid", "left_semi").unionByName(fresh)
+    touched = touched.withColumnRenamed("transaction_id", "id")
+    kept = latest_per_key(touched, "parcelid", "transactiondate", unique="id")
+    merged = kept.select(F.col("id").alias("transaction_id"), "parcelid", "transactiondate", "logerror")
+    return untouched.select(*LATEST_SCHEMA.fieldNames()).unionByName(merged)
 
 
 def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
