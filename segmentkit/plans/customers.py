@@ -23,7 +23,7 @@ SCALED_CANDIDATES = ["age", "annual_income", "spending_score"]
 GENDER_CODES = {"Female": 1, "Male": 0}  # recode used as a clustering feature
 AGE_EDGES, AGE_LABELS = [0, 40, 80], [1, 0]  # under_40: (0, 40] -> 1, (40, 80] -> 0
 INCOME_EDGES, INCOME_LABELS = [0, 20, 40, 137], [1, 2, 3]  # income bins in thousands
-# Fixed reference centroids on (annual_income, spending_score).
+# Fixed centroids on (annual_income, spending_score).
 INCOME_SPENDING_CENTROIDS = [(25.0, 20.0), (25.0, 80.0), (55.0, 50.0), (88.0, 17.0), (88.0, 82.0)]
 MODEL1_FEATURES, MODEL1_K = ["gender_code", "age", "annual_income"], 4
 MODEL2_FEATURES, MODEL2_K = ["under_40", "income_bin", "spending_score"], 3
