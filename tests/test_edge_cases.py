@@ -238,3 +238,13 @@ def test_stratified_split_is_independent_of_partitioning(spark):
     one = {r.id: r.split for r in split_stratified(df.repartition(2), "s", ["id"]).collect()}
     two = {r.id: r.split for r in split_stratified(df.repartition(9).sortWithinPartitions(F.desc("id")), "s", ["id"]).collect()}
     assert one == two and len(one) == 900
+
+
+def test_drop_unknown_column_is_an_error_and_names_normalize(spark):
+    from segmentkit.operators.relational import drop_columns, normalize_names
+
+    df = spark.createDataFrame([(1, 2.0)], "`Sepal.Length` long, `Petal.Width` double")
+    assert normalize_names(df).columns == ["sepal_length", "petal_width"]
+    with pytest.raises(ValueError):
+        drop_columns(df, ["missing"])
+    assert drop_columns(df, ["Petal.Width"]).columns == ["Sepal.Length"]

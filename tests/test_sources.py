@@ -61,3 +61,14 @@ def test_tables_read_with_declared_schema(spark, sf0001):
     df = read_table(spark, sf0001, "predictions_2017")
     assert df.schema.simpleString() == "struct<id:bigint,parcelid:bigint,logerror:double,transactiondate:date>"
     assert df.where(F.col("id").isNull()).count() == 0
+
+
+def test_jdbc_reader_needs_exactly_one_source(spark):
+    import pytest
+
+    from segmentkit.sources.jdbc import read_jdbc
+
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none", table="t", query="select 1")
+    with pytest.raises(ValueError):
+        read_jdbc(spark, "jdbc:none")
