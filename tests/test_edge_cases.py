@@ -248,3 +248,20 @@ def test_drop_unknown_column_is_an_error_and_names_normalize(spark):
     with pytest.raises(ValueError):
         drop_columns(df, ["missing"])
     assert drop_columns(df, ["Petal.Width"]).columns == ["Sepal.Length"]
+
+
+def test_cluster_counts_keep_null_label_and_drop_null_cluster(spark):
+    df = spark.createDataFrame([("a", 0), ("a", 0), (None, 1), ("b", None)], "label string, cluster int")
+    got = {(r.label, r.cluster): r["count"] for r in kmeans.cluster_counts(df, "label", "cluster").collect()}
+    assert got == {("a", 0): 2, (None, 1): 1}
+
+
+def test_sketched_quantiles_are_group_values(spark):
+    from segmentkit.operators.quantiles import approx_quantiles
+
+    rows = [(i, "g" if i % 2 else None, float(i % 37)) for i in range(500)] + [(999, "g", float("nan"))]
+    df = spark.createDataFrame(rows, "id long, g string, v double")
+    for r in approx_quantiles(df, "v", [0.25, 0.5], groups=["g"], names=["a", "b"]).collect():
+        vals = {v for (_, g, v) in rows if g == r.g and not math.isnan(v)}
+        assert r.n == len([1 for (_, g, v) in rows if g == r.g and not math.isnan(v)])
+        assert r.a in vals and r.b in vals
