@@ -265,3 +265,10 @@ def test_sketched_quantiles_are_group_values(spark):
         vals = {v for (_, g, v) in rows if g == r.g and not math.isnan(v)}
         assert r.n == len([1 for (_, g, v) in rows if g == r.g and not math.isnan(v)])
         assert r.a in vals and r.b in vals
+
+
+def test_group_spread_keeps_empty_and_null_groups(spark):
+    rows = [(1, "a", 1.0), (2, "a", 2.0), (3, "a", 3.0), (4, "a", 10.0), (5, "b", None), (6, None, 4.0)]
+    df = spark.createDataFrame(rows, "id long, s string, x double")
+    got = {r.s: (r.n, r.min, r.q25, r.median, r.q75, r.max) for r in profile.group_spread(df, "s", "x", ["id"]).collect()}
+    assert got == {"a": (4, 1.0, 1.75, 2.5, 4.75, 10.0), "b": (0, None, None, None, None, None), None: (1, 4.0, 4.0, 4.0, 4.0, 4.0)}
