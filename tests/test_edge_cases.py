@@ -272,3 +272,10 @@ def test_group_spread_keeps_empty_and_null_groups(spark):
     df = spark.createDataFrame(rows, "id long, s string, x double")
     got = {r.s: (r.n, r.min, r.q25, r.median, r.q75, r.max) for r in profile.group_spread(df, "s", "x", ["id"]).collect()}
     assert got == {"a": (4, 1.0, 1.75, 2.5, 4.75, 10.0), "b": (0, None, None, None, None, None), None: (1, 4.0, 4.0, 4.0, 4.0, 4.0)}
+
+
+def test_describe_numeric_keeps_empty_columns(spark):
+    df = spark.createDataFrame([(1, None, 2.0), (2, float("nan"), 4.0)], "id long, e double, x double")
+    got = {r.column_name: r for r in profile.describe_numeric(df, ["id"], exclude=["id"]).collect()}
+    assert got["e"]["count"] == 0 and got["e"].mean is None and got["e"].q50 is None
+    assert got["x"]["count"] == 2 and got["x"].q50 == 3.0 and math.isclose(got["x"].std, math.sqrt(2.0))
