@@ -150,6 +150,9 @@ def secret_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in basic]
-    digest = F.sha2(joined(F.filter("found", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256")
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic]
+    digest = F.sha2(joined(of(*basic)), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, joined(F.col("found")).alias("spans"))
