@@ -48,7 +48,7 @@ def read_turn(formatted: str) -> tuple[str, str]:
         if formatted.startswith(before) and formatted.endswith(after):
             return role, unescape(formatted[len(before) : len(formatted) - len(after)])
     role, _, rest = formatted[len(OTHER[0]) :].partition(OTHER[1])
-    return role.replace("\\g", ">").replace("\\\\", "\\"), unescape(rest[: len(rest) - len(OTHER[2])])
+    return re.sub(r"\\(.)", lambda m: ">" if m[1] == "g" else m[1], role, flags=re.S), unescape(rest[: len(rest) - len(OTHER[2])])
 
 
 def format_conversations(events: DataFrame) -> DataFrame:

@@ -135,29 +135,24 @@ def plan_packing(counts: Mapping[int, int], capacities: Sequence[int], cost: Cal
     return Plan(*columns)
 
 
-def pack(df: DataFrame, text: str = "text", key: str = "doc_id", capacities: Sequence[int] = LENGTHS) -> DataFrame:
-    """Cut texts into pieces and give each its place in a sequence.
-
-    Adds ``piece`` (from 0 in its text), ``char_start`` and ``char_end`` (code points; a
-    text's pieces cover it), ``length`` (words and an end mark), ``sequence``, ``capacity``
-    (the sequence's permitted length) and ``position`` (words before it). Input columns of
-    those names are replaced. Texts longer than the longest sequence are cut where a word
-    starts. Repeated rows are packed as often as they occur; an empty table packs to none.
-    The plan needs one count for each length, so its size depends on ``capacities`` alone.
-    """
+def cut_pieces(df: DataFrame, text: str = "text", capacities: Sequence[int] = LENGTHS) -> DataFrame:
+    """One row for each piece of a text, with ``piece``, ``char_start``, ``char_end`` and ``length``."""
     most = max(capacities)
-    added = ["piece", "char_start", "char_end", "length", "sequence", "capacity", "position"]
 
     @F.arrow_udf(PIECES)
     def cut(texts: pa.Array) -> pa.Array:
         struct = pa.struct([("char_start", pa.int64()), ("char_end", pa.int64()), ("length", pa.int32())])
         return pa.array(pieces_of(texts, most), pa.list_(struct))
 
-    kept = df.drop(*added)
-    pieces = kept.select("*", F.posexplode(cut(F.col(text))).alias("piece", "cut")).select("*", "cut.*").drop("cut")
-    pieces = saved(pieces, "packing")
+    kept = df.drop("piece", "char_start", "char_end", "length", "cut")
+    return kept.select("*", F.posexplode(cut(F.col(text))).alias("piece", "cut")).select("*", "cut.*").drop("cut")
+
+
+def place_pieces(pieces: DataFrame, key: str = "doc_id", capacities: Sequence[int] = LENGTHS) -> DataFrame:
+    """Add ``sequence``, ``position`` and ``capacity`` to pieces with a ``length``."""
+    pieces = saved(pieces.drop("sequence", "position", "capacity"), "packing")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    plan = df.sparkSession.sparkContext.broadcast(tuple(plan_packing(counts, sorted(capacities))))
+    plan = pieces.sparkSession.sparkContext.broadcast(tuple(plan_packing(counts, sorted(capacities))))
 
     @F.arrow_udf("struct<sequence:bigint,position:int,capacity:int>")
     def place(length: pa.Array, number: pa.Array) -> pa.Array:
@@ -165,7 +160,20 @@ def pack(df: DataFrame, text: str = "text", key: str = "doc_id", capacities: Seq
         return pa.StructArray.from_arrays([pa.array(sequence), pa.array(position.astype(np.int32)), pa.array(capacity.astype(np.int32))], ["sequence", "position", "capacity"])
 
     numbered = number_rows(pieces, [F.col("length")], [F.col(key), F.col("piece")], "number_in_length")
-    return numbered.withColumn("place", place("length", "number_in_length")).select(*kept.columns, *added[:4], "place.*")
+    return numbered.withColumn("place", place("length", "number_in_length")).select(*pieces.columns, "place.*")
+
+
+def pack(df: DataFrame, text: str = "text", key: str = "doc_id", capacities: Sequence[int] = LENGTHS) -> DataFrame:
+    """Cut texts into pieces and give each its place in a sequence.
+
+    Adds ``piece`` (from 0 in its text), ``char_start`` and ``char_end`` (code points; a
+    text's pieces cover it), ``length`` (words and an end mark), ``sequence``, ``capacity``
+    (the sequence's permitted length) and ``position`` (words before it). Input columns of
+    those names are replaced. Texts longer than the longest sequence are cut where a word
+    starts. Repeated rows are packed as often as they occur; an empty table packs to none.
+    The plan needs one count for each length, so its size depends on ``capacities`` alone.
+    """
+    return place_pieces(cut_pieces(df, text, capacities), key, capacities)
 
 
 def piece_text(text: Column) -> Column:
@@ -184,4 +192,4 @@ def packed_texts(packed: DataFrame, text: str = "text") -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack every document into sequences of 1,024 to 8,192 words, returning the places."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return pack(documents).drop("text")
+    return place_pieces(cut_pieces(documents).drop("text"))

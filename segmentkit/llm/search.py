@@ -21,6 +21,7 @@ from segmentkit.llm.tables import saved
 from segmentkit.sources.tables import read_table
 
 BLOCK_ROWS = 4096
+LANES = 64
 #: Lengths within one bucket differ by at most the factor 2^(1/4).
 BUCKETS_PER_DOUBLING = 4
 #: From this local cosine on, coordinates prune more than they cost.
@@ -93,11 +94,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     they occur; a row never meets rows of its own id. Further columns are ignored.
     """
     usable = vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())).select("id", "vector")
-    candidates = saved(blocks(usable), "vector_blocks")
+    # Longest first, so that thresholds rise early. Blocks of rows are dealt to lanes, and
+    # every block of the stated query set goes to each lane once.
+    lane = F.pmod(F.xxhash64("ids"), F.lit(LANES))
+    candidates = saved(blocks(usable).withColumn("lane", lane).sortWithinPartitions(F.desc("bucket")), "vector_blocks")
     asked = blocks(usable.where(is_query).dropDuplicates(["id"])).select("width", F.col("ids").alias("query_ids"), F.col("data").alias("queries"))
-    # The query set is a stated share of the rows; every block of it meets every block of rows.
-    pairs = candidates.join(saved(asked, "query_blocks"), "width").repartition(F.xxhash64("query_ids"), F.pmod(F.xxhash64("ids"), F.lit(64)))
-    pairs = pairs.sortWithinPartitions(F.desc("bucket")).select("width", "query_ids", "queries", "ids", "data")
+    asked = saved(asked, "query_blocks").withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(LANES - 1).cast("bigint"))))
+    pairs = candidates.join(asked, ["width", "lane"]).select("width", "query_ids", "queries", "ids", "data")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, float] = {}
