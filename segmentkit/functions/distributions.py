@@ -37,7 +37,7 @@ def erfc(x: Column) -> Column:
 def t_two_sided(t: Column, df: Column) -> Column:
     """P(|T| > |t|) for Student's t with ``df`` degrees of freedom."""
     t, df = t.cast("double"), df.cast("double")
-    return regularized_beta(df / (df + t * t), df / F.lit(2.0), F.lit(0.5))
+    return regularized_beta(F.try_divide(df, df + t * t), df / F.lit(2.0), F.lit(0.5))
 
 
 def t_upper(t: Column, df: Column) -> Column:
@@ -49,7 +49,7 @@ def t_upper(t: Column, df: Column) -> Column:
 def f_upper(w: Column, d1: Column, d2: Column) -> Column:
     """P(F > w) for the F distribution with (d1, d2) degrees of freedom."""
     w, d1, d2 = w.cast("double"), d1.cast("double"), d2.cast("double")
-    return regularized_beta(d2 / (d2 + d1 * w), d2 / F.lit(2.0), d1 / F.lit(2.0))
+    return regularized_beta(F.try_divide(d2, d2 + d1 * w), d2 / F.lit(2.0), d1 / F.lit(2.0))
 
 
 def normal_two_sided(z: Column) -> Column:

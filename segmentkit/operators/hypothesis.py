@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.config import checkpoint_root
 from segmentkit.functions.distributions import f_upper, normal_two_sided, t_two_sided, t_upper
 from segmentkit.functions.missing import clean_value
-from segmentkit.operators.quantiles import exact_quantiles
-from segmentkit.operators.ranking import with_position
+from segmentkit.operators.quantiles import exact_quantiles, value_ranks
 
 ALPHA = 0.05
 RESULT_COLUMNS = ["n1", "n2", "statistic", "df", "p_value", "decision"]
@@ -69,7 +69,7 @@ def welch_ttest(groups: DataFrame, alternative: str = "two-sided", alpha: float
 
 def levene_median(groups: DataFrame, key: Sequence[str], alpha: float = ALPHA) -> DataFrame:
     """Brown–Forsythe test of equal variances: absolute deviations from each group's median."""
-    med = exact_quantiles(groups, "_x", [0.5], groups=["_g"], tie_breakers=list(key), names=["_med"]).select("_g", "_med")
+    med = exact_quantiles(groups, "_x", [0.5], groups=["_g"], names=["_med"]).select("_g", "_med")
     z = groups.join(F.broadcast(med), "_g").select("_g", F.abs(F.col("_x") - F.col("_med")).alias("_z"))
     stats = z.groupBy("_g").agg(
         F.count(F.lit(1)).cast("double").alias("_n"), F.avg("_z").alias("_m"), F.var_samp("_z").alias("_v")
@@ -91,34 +91,16 @@ def levene_median(groups: DataFrame, key: Sequence[str], alpha: float = ALPHA) -
     return _result(row, F.col("_w"), F.col("_d2"), p, alpha)
 
 
-DISTINCT_RANK_LIMIT = 1_000_000  # distinct values ranked from their counts in one small window
-
-
-def value_ranks(df: DataFrame, value: str, key: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
-    """One row per distinct value: its average rank ``_rank``, tie size ``_t`` and ``extra`` sums.
-
-    The rows are first reduced to one count per distinct value (a partial aggregate).
-    When that table is small (checked against ``DISTINCT_RANK_LIMIT``), ranks are running
-    sums of the counts over it; otherwise every row is ranked by the range-partitioned
-    sort and each value's rank is the middle of its first and last position.
-    """
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).cast("double").alias("_t"), *extra).checkpoint(eager=True)
-    if counts.limit(DISTINCT_RANK_LIMIT + 1).count() <= DISTINCT_RANK_LIMIT:
-        # At most DISTINCT_RANK_LIMIT rows reach this window.
-        upto = Window.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        last = F.sum("_t").over(upto)
-        return counts.withColumn("_rank", last - (F.col("_t") - F.lit(1.0)) / F.lit(2.0))
-    ranked = with_position(df, [F.col(value).asc(), *[F.col(k).asc() for k in key]], name="_pos", start=1)
-    spans = ranked.groupBy(value).agg(
-        ((F.min("_pos") + F.max("_pos")).cast("double") / F.lit(2.0)).alias("_rank")
-    )
-    return counts.join(spans, value)
+def average_ranks(df: DataFrame, value: str, extra: Sequence[Column] = (), weight: str | None = None) -> DataFrame:
+    """One row per distinct value: its average rank ``_rank``, tie size ``_t`` and ``extra`` sums."""
+    ranks = value_ranks(df, value, extra=extra, weight=weight).withColumn("_t", F.col("count").cast("double"))
+    return ranks.withColumn("_rank", F.col("upto") - (F.col("_t") - F.lit(1.0)) / F.lit(2.0)).drop("count", "upto")
 
 
 def mann_whitney(groups: DataFrame, key: Sequence[str], alpha: float = ALPHA) -> DataFrame:
     """Two-sided rank-sum test, tie- and continuity-corrected normal approximation; U of group 1."""
-    per_value = value_ranks(
-        groups, "_x", key, extra=[F.count_if(F.col("_g") == 1).cast("double").alias("_t1")]
+    per_value = average_ranks(
+        groups, "_x", extra=[F.count_if(F.col("_g") == 1).cast("double").alias("_t1")]
     )
     row = per_value.agg(
         F.sum("_t1").alias("n1"),
@@ -141,17 +123,23 @@ def spearman(df: DataFrame, x: str, y: str, key: Sequence[str], alpha: float = A
     """Rank correlation over complete pairs (n1 pairs, n2 NULL) with a Student t tail."""
     pairs = df.select(*key, clean_value(df, x).cast("double").alias("_x"), clean_value(df, y).cast("double").alias("_y"))
     pairs = pairs.where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    rx = value_ranks(pairs, "_x", key).select("_x", F.col("_rank").alias("_rx"))
-    ry = value_ranks(pairs, "_y", key).select("_y", F.col("_rank").alias("_ry"))
-    ranked = pairs.join(rx, "_x").join(ry, "_y")
+    checkpoint_root(df.sparkSession)
+    # Equal pairs become one row with a count before anything is joined.
+    pairs = pairs.groupBy("_x", "_y").agg(F.count(F.lit(1)).cast("double").alias("_w")).checkpoint()
+    rx = average_ranks(pairs, "_x", weight="_w").select("_x", F.col("_rank").alias("_rx"))
+    ry = average_ranks(pairs, "_y", weight="_w").select("_y", F.col("_rank").alias("_ry"))
+    total = pairs.agg(F.coalesce(F.sum("_w"), F.lit(0.0)).alias("n1"))
+    middle = (F.col("n1") + 1) / 2
+    ranked = pairs.join(rx, "_x").join(ry, "_y").crossJoin(F.broadcast(total)).select("_w", (F.col("_rx") - middle).alias("_dx"), (F.col("_ry") - middle).alias("_dy"))
     row = ranked.agg(
-        F.count(F.lit(1)).cast("double").alias("n1"),
-        F.covar_samp("_rx", "_ry").alias("_c"),
-        F.stddev_samp("_rx").alias("_sx"),
-        F.stddev_samp("_ry").alias("_sy"),
+        F.coalesce(F.sum("_w"), F.lit(0.0)).alias("n1"),
+        F.sum(F.col("_w") * F.col("_dx") * F.col("_dy")).alias("_c"),
+        F.sqrt(F.sum(F.col("_w") * F.col("_dx") * F.col("_dx"))).alias("_sx"),
+        F.sqrt(F.sum(F.col("_w") * F.col("_dy") * F.col("_dy"))).alias("_sy"),
     )
     rho = F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy"))
     row = row.select("n1", F.lit(None).cast("double").alias("n2"), rho.alias("_rho"), (F.col("n1") - 2).alias("_df"))
     t = F.col("_rho") * F.sqrt(F.try_divide(F.col("_df"), F.lit(1.0) - F.col("_rho") * F.col("_rho")))
-    p = F.when(F.abs(F.col("_rho")) >= 1, F.lit(0.0)).otherwise(t_two_sided(t, F.col("_df")))
+    tail = F.when(F.abs(F.col("_rho")) >= 1, F.lit(0.0)).otherwise(t_two_sided(t, F.col("_df")))
+    p = F.when(F.col("_df") > 0, tail)
     return _result(row, F.col("_rho"), F.col("_df"), p, alpha)

@@ -189,7 +189,7 @@ def describe_numeric(df: DataFrame, key: Sequence[str], exclude: Sequence[str] =
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], groups=["column_name"], tie_breakers=list(key), names=["q25", "q50", "q75"])
+    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], groups=["column_name"], names=["q25", "q50", "q75"])
     names = schema_table(df, cols).select("column_name")
     out = names.join(moments, "column_name", "left").join(quart.drop("n"), "column_name", "left")
     return out.select(
@@ -226,7 +226,7 @@ def describe_categorical(df: DataFrame, exclude: Sequence[str] = ()) -> DataFram
 
 def group_spread(df: DataFrame, group: str, value: str, key: Sequence[str]) -> DataFrame:
     """Per group (NULL a group): n, min, q25, median, q75, max of the non-missing values."""
-    quart = exact_quantiles(df, value, [0.25, 0.5, 0.75], groups=[group], tie_breakers=list(key), names=["q25", "median", "q75"])
+    quart = exact_quantiles(df, value, [0.25, 0.5, 0.75], groups=[group], names=["q25", "median", "q75"])
     clean = F.when(~is_missing(df, value), F.col(value).cast("double"))
     ext = df.groupBy(group).agg(F.min(clean).alias("min"), F.max(clean).alias("max"))
     out = quart.join(ext, quart[group].eqNullSafe(ext[group]), "left")

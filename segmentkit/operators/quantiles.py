@@ -1,152 +1,43 @@
 """Exact and approximate quantiles, per group and across many columns at once.
 
 Exact quantiles interpolate linearly between order statistics: at h = (n - 1) * q the
-value is x[floor h] + (h - floor h) * (x[floor h + 1] - x[floor h]). Rather than hold a
-group's values in one task (as ``percentile`` does), order statistics are found by rank:
-a bounded sketch brackets each quantile, one aggregate counts the values below the
-bracket, and only the values inside the bracket (about 6 / 10,000 of them) are given
-positions with the range-partitioned ranking. The work spreads evenly even when one group
-holds most of the rows, and the full sort is kept only as the fallback.
+value is x[floor h] + (h - floor h) * (x[floor h + 1] - x[floor h]). The values are first
+reduced to one count per (group, value), which partial aggregation does before any
+shuffle. Running totals of the counts over range partitions say which ranks each value
+covers, so the order statistics are read off one table. No group is held or sorted in one
+task, whatever its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.functions.missing import is_missing
-from segmentkit.operators.ranking import with_position
+from segmentkit.functions.missing import clean_value, is_missing
+from segmentkit.operators.ranking import running_totals
 
 
 def _qname(q: float) -> str:
     return f"_q{int(round(q * 1_000_000))}"
 
 
-SKETCH_ACCURACY = 10_000  # rank error of the bracketing sketch is n / SKETCH_ACCURACY
-BRACKET_MARGIN = 3.0 / SKETCH_ACCURACY  # brackets sit three sketch errors either side of q
-RANK_ALL_LIMIT = 20_000_000  # largest group for which every value is ranked
-IN_MEMORY_LIMIT = 1_000_000  # largest group whose values one task may hold and sort
-
-
 def _group_key(groups: Sequence[str]):
     """One struct key for the group columns; NULL fields compare equal inside a struct."""
     return F.struct(*[F.col(g) for g in groups]) if groups else F.struct(F.lit(0).alias("_all"))
 
 
-def _targets(spans: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Per (group, quantile): the two 0-based ranks around h = (n - 1) q and the fraction."""
-    wanted = []
-    for i, q in enumerate(probs):
-        h = (F.col("_n") - F.lit(1)).cast("double") * F.lit(float(q))
-        lo = F.floor(h)
-        wanted.append(
-            F.struct(
-                F.lit(i).alias("_qi"), (h - lo).alias("_frac"), lo.alias("_rlo"),
-                F.least(lo + F.lit(1), F.col("_n") - F.lit(1)).alias("_rhi"),
-            )
-        )
-    out = spans.select("*", F.explode(F.array(*wanted)).alias("_t"))
-    return out.select("*", "_t.*").drop("_t")
-
-
-def _interpolate(picked: DataFrame, names: Sequence[str]) -> DataFrame:
-    """(_gk, one column per quantile) from rows (_gk, _qi, _frac, _side, _v)."""
-    aggs = []
-    for i, nm in enumerate(names):
-        lo_v = F.max(F.when((F.col("_qi") == i) & (F.col("_side") == 0), F.col("_v")))
-        hi_v = F.max(F.when((F.col("_qi") == i) & (F.col("_side") == 1), F.col("_v")))
-        frac = F.max(F.when(F.col("_qi") == i, F.col("_frac")))
-        aggs.append(F.when(frac == 0, lo_v).otherwise(lo_v + frac * (hi_v - lo_v)).alias(nm))
-    return picked.groupBy("_gk").agg(*aggs)
-
-
-def _in_memory_statistics(present: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Order statistics from each group's sorted values held in one task; only for groups
-    whose size has been checked against ``IN_MEMORY_LIMIT``."""
-    arrays = present.groupBy("_gk").agg(F.sort_array(F.collect_list("_v")).alias("_a"))
-    n = F.size("_a")
-    cols = []
-    for q, nm in zip(probs, names):
-        h = (n - F.lit(1)).cast("double") * F.lit(float(q))
-        lo = F.floor(h)
-        frac = h - lo
-        x_lo = F.element_at("_a", (lo + F.lit(1)).cast("int"))
-        x_hi = F.element_at("_a", F.least(lo + F.lit(2), n).cast("int"))
-        cols.append(F.when(frac == 0, x_lo).otherwise(x_lo + frac * (x_hi - x_lo)).alias(nm))
-    return arrays.select("_gk", *cols)
-
-
-def _ranked_statistics(present: DataFrame, probs: Sequence[float], names: Sequence[str], ties: Sequence[str]) -> DataFrame:
-    """Order statistics by ranking every value (one range-partitioned sort)."""
-    order = [F.col("_gk").asc(), F.col("_v").asc(), *[F.col(t).asc() for t in ties]]
-    ranked = with_position(present, order, name="_pos", start=0)
-    spans = ranked.groupBy("_gk").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    targets = _targets(spans, probs)
-    at = targets.select(
-        "_gk", "_qi", "_frac",
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("_side"), (F.col("_first") + F.col("_rlo")).alias("_pos")),
-            F.struct(F.lit(1).alias("_side"), (F.col("_first") + F.col("_rhi")).alias("_pos")),
-        )).alias("_s"),
-    ).select("_gk", "_qi", "_frac", "_s.*")
-    # Positions are global and unique, so the pick joins on position alone.
-    picked = at.join(ranked.select("_pos", "_v"), "_pos")
-    return _interpolate(picked, names)
-
-
-def _banded_statistics(present: DataFrame, probs: Sequence[float], names: Sequence[str], ties: Sequence[str]):
-    """Order statistics by ranking only the values inside sketch brackets.
-
-    A bounded-memory sketch per group gives, for each quantile, values below and above
-    it; one pass counts the values under the lower bracket and keeps the few values
-    between the brackets, and only those are ranked. Returns (result, ok) where ``ok``
-    says every wanted rank fell inside its bracket; it is checked on the small per-group
-    table, and a caller falls back to full ranking otherwise.
-    """
-    from segmentkit.operators.relational import bounded_broadcast
+def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), extra: Sequence[Column] = (), weight: str | None = None) -> DataFrame:
+    """One row per distinct (group, value): ``count``, ``upto`` and the ``extra`` aggregates.
 
-    edges = []
-    for q in probs:
-        edges += [max(0.0, q - BRACKET_MARGIN), min(1.0, q + BRACKET_MARGIN)]
-    spans = present.groupBy("_gk").agg(
-        F.count(F.lit(1)).alias("_n"), F.percentile_approx("_v", edges, SKETCH_ACCURACY).alias("_edges")
-    )
-    # Small tables (groups x quantiles) read more than once are checkpointed, so the
-    # sketch and the counting pass each run once.
-    targets = _targets(spans, probs).select(
-        "_gk", "_qi", "_frac", "_rlo", "_rhi",
-        F.element_at("_edges", F.col("_qi") * 2 + 1).alias("_lo"),
-        F.element_at("_edges", F.col("_qi") * 2 + 2).alias("_hi"),
-    ).checkpoint(eager=True)
-    brackets = bounded_broadcast(targets.select("_gk", "_qi", "_lo", "_hi"))
-    tagged = present.join(brackets, "_gk")
-    below = tagged.groupBy("_gk", "_qi").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
-    ).checkpoint(eager=True)
-    band = tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select("_gk", "_qi", "_v", *ties)
-    order = [F.col("_gk").asc(), F.col("_qi").asc(), F.col("_v").asc(), *[F.col(t).asc() for t in ties]]
-    ranked = with_position(band, order, name="_pos", start=0)
-    starts = ranked.groupBy("_gk", "_qi").agg(F.min("_pos").alias("_first"))
-    plan = targets.join(below, ["_gk", "_qi"], "left").join(starts, ["_gk", "_qi"], "left")
-    plan = plan.withColumn(
-        "_ok",
-        F.coalesce(F.col("_below"), F.lit(0)) <= F.col("_rlo")
-    ).withColumn(
-        "_ok", F.col("_ok") & (F.col("_rhi") < F.coalesce(F.col("_below"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0)))
-    )
-    ok = plan.where(~F.col("_ok")).limit(1).count() == 0
-    at = plan.select(
-        "_gk", "_qi", "_frac",
-        F.explode(F.array(
-            F.struct(F.lit(0).alias("_side"), (F.col("_first") + F.col("_rlo") - F.col("_below")).alias("_pos")),
-            F.struct(F.lit(1).alias("_side"), (F.col("_first") + F.col("_rhi") - F.col("_below")).alias("_pos")),
-        )).alias("_s"),
-    ).select("_gk", "_qi", "_frac", "_s.*")
-    picked = at.join(ranked.select("_pos", "_v"), "_pos")
-    return _interpolate(picked, names), ok
+    With ``weight``, a row counts as often as that column says.
+    ``upto`` counts the rows up to and including the value over the whole table, ordered by
+    group, then value.
+    """
+    count = F.sum(weight).cast("bigint") if weight else F.count(F.lit(1))
+    counts = df.groupBy(*groups, value).agg(count.alias("count"), *extra)
+    return running_totals(counts, [F.col(c).asc() for c in (*groups, value)], "count", "upto")
 
 
 def exact_quantiles(
@@ -154,48 +45,36 @@ def exact_quantiles(
     value: str,
     probs: Sequence[float],
     groups: Sequence[str] = (),
-    tie_breakers: Sequence[str] = (),
     names: Sequence[str] | None = None,
     count_name: str = "n",
-    method: str = "auto",
 ) -> DataFrame:
     """One row per group: ``count_name`` non-missing values and one column per quantile.
 
     NULL is a group value of its own. A group whose values are all missing keeps its row
-    with n = 0 and NULL quantiles. ``tie_breakers`` (a unique key) lets the range
-    partitioner split runs of equal values across partitions. ``method="banded"`` ranks
-    only the values between sketch brackets (falling back to full ranking if a bracket
-    misses); ``method="ranked"`` ranks every value; ``method="in_memory"`` sorts each
-    group's values inside one task. ``"auto"`` checks the group sizes first: up to
-    ``IN_MEMORY_LIMIT`` values per group holding them is safe and cheapest, up to ``RANK_ALL_LIMIT`` one sort beats the sketch and counting passes, and
-    beyond that the values are banded.
+    with n = 0 and NULL quantiles.
     """
     names = list(names) if names else [_qname(q) for q in probs]
-    groups = list(groups)
-    ties = list(tie_breakers)
-    present = df.where(~is_missing(df, value)).select(
-        _group_key(groups).alias("_gk"), F.col(value).cast("double").alias("_v"), *ties
+    clean = F.when(~is_missing(df, value), F.col(value).cast("double"))
+    ranks = value_ranks(df.select(_group_key(groups).alias("_gk"), clean.alias("_v")), "_v", ["_gk"])
+    # Missing values come first in each group and are passed over.
+    spans = ranks.groupBy("_gk").agg(
+        F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("count"))), F.lit(0)).alias("_n"), F.max("upto").alias("_end")
     )
-    sizes = df.groupBy(_group_key(groups).alias("_gk")).agg(F.count_if(~is_missing(df, value)).alias(count_name))
-    if method == "auto":
-        sizes = sizes.checkpoint(eager=True)
-        largest = sizes.agg(F.max(count_name)).first()[0] or 0
-        if largest <= IN_MEMORY_LIMIT:
-            method = "in_memory"
-        else:
-            method = "ranked" if largest <= RANK_ALL_LIMIT else "banded"
-    values = None
-    if method == "in_memory":
-        values = _in_memory_statistics(present, probs, names)
-    elif method == "banded":
-        values, ok = _banded_statistics(present, probs, names, ties)
-        if not ok:
-            values = None
-    if values is None:
-        values = _ranked_statistics(present, probs, names, ties)
-
-    out = sizes.join(values, "_gk", "left")
-    return out.select(*[F.col("_gk")[g].alias(g) for g in groups], count_name, *names)
+    first = F.col("_end") - F.col("_n")  # ranks of the group's values, from 0, begin after this many rows
+    ranked = ranks.where(F.col("_v").isNotNull()).join(spans, "_gk").withColumn("_below", F.col("upto") - F.col("count") - first)
+    ranked = ranked.withColumn("_upto", F.col("upto") - first)
+    picks, columns = [], []
+    for i, (q, name) in enumerate(zip(probs, names)):
+        h = (F.col("_n") - F.lit(1)).cast("double") * F.lit(float(q))
+        low = F.floor(h)
+        high = F.least(low + F.lit(1), F.col("_n") - F.lit(1))
+        for side, rank in (("lo", low), ("hi", high)):
+            covers = (F.col("_below") <= rank) & (rank < F.col("_upto"))
+            picks.append(F.max(F.when(covers, F.col("_v"))).alias(f"_{side}{i}"))
+        lo, hi, frac = F.col(f"_lo{i}"), F.col(f"_hi{i}"), h - low
+        columns.append(F.when(frac == 0, lo).otherwise(lo + frac * (hi - lo)).alias(name))
+    out = spans.join(ranked.groupBy("_gk").agg(*picks), "_gk", "left")
+    return out.select(*[F.col("_gk")[g].alias(g) for g in groups], F.col("_n").alias(count_name), *columns)
 
 
 def approx_quantiles(
@@ -218,8 +97,8 @@ def approx_quantiles(
 
 def long_numeric(df: DataFrame, columns: Sequence[str], key: Sequence[str]) -> DataFrame:
     """Unpivot numeric ``columns`` to (key..., column_name, value double), dropping missing values."""
-    from segmentkit.functions.missing import clean_value
-
+    if not columns:
+        return df.select(*key, F.lit("").alias("column_name"), F.lit(0.0).alias("value")).limit(0)
     wide = df.select(*key, *[clean_value(df, c).cast("double").alias(c) for c in columns])
     long = wide.unpivot(list(key), list(columns), "column_name", "value")
     return long.where(F.col("value").isNotNull())
@@ -230,5 +109,5 @@ def column_quantiles(
 ) -> DataFrame:
     """Exact quantiles of many numeric columns in one ranked pass: one row per column."""
     long = long_numeric(df, columns, key)
-    return exact_quantiles(long, "value", probs, groups=["column_name"], tie_breakers=list(key), names=names)
+    return exact_quantiles(long, "value", probs, groups=["column_name"], names=names)
 

@@ -25,13 +25,44 @@ from segmentkit.config import checkpoint_root
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
+RANGE_BYTES = 128 << 20  # ranked bytes per range partition
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """Bytes that ``df``'s columns take, from the sizes of the tables it reads. Tables whose
+    size Spark does not know count as nothing."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    width, total = df._jdf.schema().defaultSize(), 0.0
+    for i in range(leaves.size()):
+        size = int(str(leaves.apply(i).stats().sizeInBytes()))
+        if size < 1 << 60:
+            total += size * min(1.0, width / max(1, leaves.apply(i).schema().defaultSize()))
+    return int(total)
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    """Range partitions: as many as the input has (so each stays about one input split),
-    and at least ``spark.sql.shuffle.partitions``."""
+    """Range partitions: by the bytes of the columns of ``df``, and at least
+    ``spark.sql.shuffle.partitions``. Nothing is run to find out."""
     if num_partitions:
         return int(num_partitions)
     configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+    return max(configured, _input_bytes(df) // RANGE_BYTES)
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], amount: str, name: str) -> DataFrame:
+    """Append ``name``: the sum of ``amount`` over this row and all before it in ``order``.
+
+    Like :func:`with_position`, but adding up an integer column: each range of the order
+    sums its own rows, and takes the total of the ranges before it.
+    """
+    checkpoint_root(df.sparkSession)
+    tagged = df.repartitionByRange(_partitions(df, None), *order).withColumn("_sk_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
+    offsets = tagged.groupBy("_sk_part").agg(F.sum(amount).alias("_sk_sum"))
+    offsets = offsets.select("_sk_part", F.coalesce(F.sum("_sk_sum").over(earlier), F.lit(0)).alias("_sk_offset"))
+    inside = Window.partitionBy("_sk_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = tagged.withColumn(name, F.sum(amount).over(inside)).join(offsets, "_sk_part")
+    return summed.withColumn(name, (F.col(name) + F.col("_sk_offset")).cast("bigint")).drop("_sk_part", "_sk_offset")
 
 
 def with_position(

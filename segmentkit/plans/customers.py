@@ -14,7 +14,7 @@ from segmentkit.operators.profile import continuous_feature_names
 from segmentkit.operators.ranking import head_rows
 from segmentkit.operators.sampling import SEED, sample_rows, split_data
 from segmentkit.plans.property_pipeline import profile_report
-from segmentkit.sources.snapshot import cached_table
+from segmentkit.sources.snapshot import cached_table, store_table
 from segmentkit.sources.tables import read_table
 
 KEY = ["customer_id"]
@@ -64,10 +64,10 @@ def customer_feature_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scaler(spark: SparkSession, split: DataFrame, columns: list[str], path: str) -> MinMaxScaler:
-    """Fit on train and keep the fitted bounds as a table under ``path``."""
+    """Fit on train and record the fitted bounds as the newest table under ``path``."""
     scaler = MinMaxScaler.fit(split.where(F.col("split") == "train"), columns)
-    kept = cached_table(spark, path, lambda: scaler.params(spark)).collect()
-    return MinMaxScaler({r.column_name: (r["min"], r["max"]) for r in kept})
+    store_table(spark, path, scaler.params(spark))
+    return scaler
 
 
 def scale_customer_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +170,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = kmeans.sweeps(coded, models, ELBOW_KS, seed=KMEANS_SEED)
     out = coded
     for name, sweep in fits.items():
-        cached_table(spark, f"{path}/elbow_{name}", lambda sweep=sweep, name=name: kmeans.inertia_table(spark, sweep, name))
+        store_table(spark, f"{path}/elbow_{name}", kmeans.inertia_table(spark, sweep, name))
         out = dict(sweep)[chosen[name]].assign(out, name=name)
     return out.select("customer_id", "gender_code", "under_40", "income_bin", "cluster_model1", "cluster_model2")
 

@@ -26,7 +26,7 @@ AGE_SPLIT_YEAR = 1961  # median year built of the exploration sample; the age te
 
 
 def _median(df: DataFrame, column: str, key: Sequence[str]) -> float | None:
-    row = exact_quantiles(df, column, [0.5], tie_breakers=list(key), names=["m"]).first()
+    row = exact_quantiles(df, column, [0.5], names=["m"]).first()
     return None if row is None else row["m"]
 
 
@@ -180,7 +180,7 @@ def logerror_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     Where the valuation model errs most by county; NULL county is a group of its own.
     """
     snapshot = property_snapshot(spark, data_dir)
-    med = exact_quantiles(snapshot, "logerror", [0.5], groups=["fips"], tie_breakers=SNAPSHOT_KEY, names=["median_logerror"])
+    med = exact_quantiles(snapshot, "logerror", [0.5], groups=["fips"], names=["median_logerror"])
     err = clean_value(snapshot, "logerror")
     means = snapshot.groupBy("fips").agg(F.avg(err).alias("mean_logerror"), F.avg(F.abs(err)).alias("mean_absolute_error"))
     out = med.join(means, med["fips"].eqNullSafe(means["fips"]), "left")

@@ -11,7 +11,7 @@ from segmentkit.operators.histogram import histogram
 from segmentkit.operators.quantiles import approx_quantiles, exact_quantiles
 from segmentkit.operators.ranking import rank_rows, slice_rows
 from segmentkit.operators.sampling import sample_rows
-from segmentkit.plans.properties import properties
+from segmentkit.sources.tables import read_table
 
 KEY = ["id"]
 REQUIRED_SHARE = 0.75  # share of present values a column or row must reach to be kept
@@ -29,6 +29,11 @@ SAMPLE_SEED = 42
 SLICE = (1_000, 2_000)  # positional range shown from the tax-value order
 
 
+def properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The property records with the columns that the file has, declared or not."""
+    return read_table(spark, data_dir, "properties_2017", own_schema=True)
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values (NULL or NaN) in every property column."""
     return profile.null_counts(properties(spark, data_dir))
@@ -98,7 +103,7 @@ def zoning_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tax_value_quartiles_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and median of tax value per county code."""
     return exact_quantiles(
-        properties(spark, data_dir), "taxvaluedollarcnt", [0.25, 0.5, 0.75], groups=["fips"], tie_breakers=KEY,
+        properties(spark, data_dir), "taxvaluedollarcnt", [0.25, 0.5, 0.75], groups=["fips"],
         names=["q1", "median", "q3"],
     )
 

@@ -7,8 +7,12 @@ from pyspark.sql import types as T
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headered CSV; empty fields are missing. Types are inferred only without a schema."""
-    reader = spark.read.option("header", True)
+    """Read headered CSV; empty fields are missing. Types are inferred only without a schema.
+
+    Quoted text may hold line breaks, so a file is read by one task; :func:`write_csv`
+    writes a folder of several.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -27,6 +31,8 @@ def write_csv(df: DataFrame, path: str) -> str:
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

@@ -32,7 +32,7 @@ def _read(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None)
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.option("header", True).option("multiLine", True).csv(path)
     return reader.format(fmt).load(path)
 
 
@@ -41,11 +41,25 @@ def _write(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.option("header", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     else:
         writer.format(fmt).save(path)
 
 
+def new_attempt(path: str) -> str:
+    return f"{path.rstrip('/')}/attempt-{time.strftime('%Y%m%dT%H%M%S')}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+
+
+def store_table(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:
+    """Commit ``df`` as the newest attempt at ``path`` and read it back.
+
+    For results that follow from the current input, where an older attempt may be stale.
+    """
+    target = new_attempt(path)
+    _write(df, target, "parquet")
+    return _read(spark, target, "parquet", df.schema)
+
+
 def cached_table(
     spark: SparkSession,
     path: str,
@@ -65,6 +79,9 @@ def cached_table(
     found = committed_attempt(spark, path)
     if found is None:
         df = build()
-        found = f"{path.rstrip('/')}/attempt-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        found = new_attempt(path)
         _write(df, found, fmt, partition_by)
+        if partition_by and not fs.child_dirs(spark, found):  # no rows, so no file that holds the schema
+            found = new_attempt(path)
+            _write(df, found, fmt)
     return _read(spark, found, fmt, schema)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from segmentkit.schemas import LOOKUPS, SCHEMAS
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` with the table's declared schema."""
+def read_table(spark: SparkSession, base_dir: str, name: str, own_schema: bool = False) -> DataFrame:
+    """Read ``<base_dir>/<name>.parquet`` with its declared schema, or with the file's own."""
     reader = spark.read
-    if name in SCHEMAS:
+    if name in SCHEMAS and not own_schema:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 

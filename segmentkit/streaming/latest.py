@@ -84,16 +84,14 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     return None if found is None else spark.read.schema(LATEST_SCHEMA).parquet(found[1])
 
 
-def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, version: int | None = None) -> int:
-    """Merge ``batch`` into the table at ``root`` and commit it as a new version.
+def upsert_latest(spark: SparkSession, root: str, batch: DataFrame) -> int:
+    """Merge ``batch`` into the table at ``root`` and commit it as the version after the current one.
 
-    ``version`` defaults to one past the current version; a stream passes its batch id,
-    so a replayed batch re-commits the same version number.
+    Merging is idempotent, so a batch that a stream replays changes nothing.
     """
     found = current_version(spark, root)
     stored = None if found is None else spark.read.schema(LATEST_SCHEMA).parquet(found[1])
-    if version is None:
-        version = 0 if found is None else found[0] + 1
+    version = 0 if found is None else found[0] + 1
     merged = merge_latest(stored, batch)
     target = f"{root.rstrip('/')}/version-{version:012d}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").parquet(target)
@@ -117,7 +115,7 @@ def run_latest_stream(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, root, batch, version=int(batch_id) + 1)
+        upsert_latest(batch.sparkSession, root, batch)
 
     query = (
         stream.writeStream.foreachBatch(apply)

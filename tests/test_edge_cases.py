@@ -42,7 +42,7 @@ def test_latest_keeps_ties_and_applies_cutoff_after_maximum(spark):
 
 def test_interpolated_quartiles_and_fences(spark):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 3, 10])], "id long, x double")
-    q = exact_quantiles(df, "x", [0.25, 0.5, 0.75], tie_breakers=["id"], names=["q1", "q2", "q3"]).first()
+    q = exact_quantiles(df, "x", [0.25, 0.5, 0.75], names=["q1", "q2", "q3"]).first()
     assert (q.q1, q.q2, q.q3) == (1.75, 2.5, 4.75)
     f = clean.iqr_fences(df, ["id"], columns=["x"]).first()
     assert (f.lower, f.upper) == (-2.75, 9.25)
@@ -52,7 +52,7 @@ def test_interpolated_quartiles_and_fences(spark):
 
 def test_quantiles_of_empty_group_are_null(spark):
     df = spark.createDataFrame([(1, "a", None), (2, "b", 1.0), (3, None, 4.0), (4, None, 6.0)], "id long, g string, x double")
-    got = {r.g: (r.n, r.m) for r in exact_quantiles(df, "x", [0.5], groups=["g"], tie_breakers=["id"], names=["m"]).collect()}
+    got = {r.g: (r.n, r.m) for r in exact_quantiles(df, "x", [0.5], groups=["g"], names=["m"]).collect()}
     assert got == {"a": (0, None), "b": (1, 1.0), None: (2, 5.0)}
 
 
@@ -207,6 +207,12 @@ def test_spearman_of_constant_input_is_null(spark):
     assert r.statistic is None and r.p_value is None
 
 
+def test_spearman_of_two_pairs_has_no_p_value(spark):
+    df = spark.createDataFrame([(1, 1.0, 2.0), (2, 3.0, 5.0)], "id long, x double, y double")
+    r = hypothesis.spearman(df, "x", "y", ["id"]).first()
+    assert r.n1 == 2 and r.df == 0 and r.p_value is None
+
+
 def _py_quantile(values, q):
     s = sorted(values)
     h = (len(s) - 1) * q
@@ -215,8 +221,7 @@ def _py_quantile(values, q):
     return s[lo] if h == lo else s[lo] + (h - lo) * (s[hi] - s[lo])
 
 
-@pytest.mark.parametrize("method", ["banded", "ranked", "in_memory", "auto"])
-def test_quantiles_on_many_tied_values(spark, method):
+def test_quantiles_on_many_tied_values(spark):
     rows = []
     for i in range(30000):
         g = None if i % 7 == 0 else ("hot" if i % 3 else "cold")
@@ -224,7 +229,7 @@ def test_quantiles_on_many_tied_values(spark, method):
         rows.append((i, g, v))
     df = spark.createDataFrame(rows, "id long, g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = exact_quantiles(df, "v", probs, groups=["g"], tie_breakers=["id"], names=[f"q{i}" for i in range(6)], method=method)
+    got = exact_quantiles(df, "v", probs, groups=["g"], names=[f"q{i}" for i in range(6)])
     for r in got.collect():
         vals = [v for (_, g, v) in rows if g == r.g]
         assert r.n == len(vals)

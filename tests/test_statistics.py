@@ -152,8 +152,8 @@ def test_spearman_matches_ranked_pearson(spark, samples):
     assert r.n1 == 45 and math.isclose(r.statistic, rho, rel_tol=1e-9)
 
 
-def test_rank_tests_agree_when_every_row_is_ranked(spark, groups, monkeypatch):
-    small = hypothesis.mann_whitney(groups, ["id"]).first()
-    monkeypatch.setattr(hypothesis, "DISTINCT_RANK_LIMIT", 0)
-    large = hypothesis.mann_whitney(groups, ["id"]).first()
-    assert small.statistic == large.statistic and math.isclose(small.p_value, large.p_value, rel_tol=1e-12)
+def test_rank_sum_counts_pairs(spark, groups):
+    rows = groups.collect()
+    first, second = ([r["_x"] for r in rows if r["_g"] == g] for g in (1, 2))
+    u = sum((a > b) + (a == b) / 2 for a in first for b in second)
+    assert hypothesis.mann_whitney(groups, ["id"]).first()["statistic"] == u
