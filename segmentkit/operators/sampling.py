@@ -49,9 +49,12 @@ def split_data(
     name: str = "split",
     train_share: float = TRAIN_SHARE,
     tv_share: float = TRAIN_VALIDATE_SHARE,
+    spread: Column | None = None,
 ) -> DataFrame:
     """Append ``name`` = train, validate or test, with exact sizes.
 
+    ``spread`` replaces the seeded hash that orders the rows.
+
     Only the narrow (hash, key) table is ranked, to find the last train row and the last
     validate row; every row is then labelled by comparing its (hash, key) with those two,
     a projection that never shuffles the full rows.
@@ -60,7 +63,7 @@ def split_data(
     a = math.floor(float(tv_share) * float(n))
     train = math.floor(float(train_share) * float(a))
     names = ["_sk_h", *[f"_sk_k{i}" for i in range(len(key))]]
-    order = [seeded_hash(key, seed), *[F.col(k) for k in key]]
+    order = [seeded_hash(key, seed) if spread is None else spread, *[F.col(k) for k in key]]
     cuts = cut_rows(df, order, names, [r for r in (train, a) if r >= 1])
     in_train = at_or_before(df, order, names, cuts.get(train))
     in_first = at_or_before(df, order, names, cuts.get(a))

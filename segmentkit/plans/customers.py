@@ -175,6 +175,42 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("customer_id", "gender_code", "under_40", "income_bin", "cluster_model1", "cluster_model2")
 
 
+def rand_agreement(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """The adjusted Rand index of two clusterings from their counts per pair of clusters: 1
+    for the same clusters however numbered, about 0 for unrelated ones."""
+
+    def couples(n):
+        return n * (n - 1) / 2.0
+
+    def within(*by):
+        return pairs.groupBy(*by).agg(F.sum("customers").alias("n")).agg(F.sum(couples(F.col("n"))).alias("_".join(["in", *by])))
+
+    table = within(a, b).crossJoin(within(a)).crossJoin(within(b)).crossJoin(pairs.agg(couples(F.sum("customers")).alias("all")))
+    same, first, second = F.col(f"in_{a}_{b}"), F.col(f"in_{a}"), F.col(f"in_{b}")
+    chance = F.try_divide(first * second, F.col("all"))
+    return table.select(F.try_divide(same - chance, (first + second) / 2 - chance).alias("adjusted_rand_index"))
+
+
+def customer_scaling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four clusters of customers by gender, age and income, with and without scaling.
+
+    Customers missing a feature have no clusters. The customers per pair of clusters and the
+    agreement of both clusterings are stored.
+    """
+    coded = feature_codes(customers(spark, data_dir))
+    complete = coded.where(F.col("gender_code").isNotNull() & F.col("age").isNotNull() & F.col("annual_income").isNotNull())
+    coded = MinMaxScaler.fit(complete, MODEL1_FEATURES).transform(coded)
+    out = coded
+    for name, features in (("cluster_unscaled", MODEL1_FEATURES), ("cluster_scaled", [f"{f}_scaled" for f in MODEL1_FEATURES])):
+        out = kmeans.fit_kmeans(coded, features, MODEL1_K, seed=KMEANS_SEED).assign(out, name=name)
+    out = out.select("customer_id", "cluster_unscaled", "cluster_scaled")
+    path = stable_dir(spark, "customer_scaling_effect", data_dir, __version__)
+    pairs = out.where("cluster_unscaled is not null").groupBy("cluster_unscaled", "cluster_scaled").agg(F.count("*").alias("customers"))
+    pairs = store_table(spark, f"{path}/pairs", pairs)
+    store_table(spark, f"{path}/agreement", rand_agreement(pairs, "cluster_unscaled", "cluster_scaled"))
+    return out
+
+
 def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form profile report of the raw customer table."""
     return profile_report(customers(spark, data_dir), KEY)

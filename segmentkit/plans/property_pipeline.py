@@ -123,7 +123,9 @@ def prepared_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     def build() -> DataFrame:
         pruned = prune(property_snapshot(spark, data_dir), PREPARE_REQUIRED).drop("missing_fields")
         trimmed = clean.trim_tails(pruned, "taxvaluedollarcnt", SNAPSHOT_KEY, TRIM_FRACTION)
-        return split_data(trimmed, SNAPSHOT_KEY, seed=SEED)
+        # A digest that any tool can compute, so the split can be reproduced elsewhere.
+        digest = F.md5(F.concat_ws(":", F.lit(str(SEED)), *SNAPSHOT_KEY).cast("binary"))
+        return split_data(trimmed, SNAPSHOT_KEY, spread=digest)
 
     return cached_table(spark, path, build, partition_by=["split"])
 

@@ -47,7 +47,8 @@ def _write(df: DataFrame, path: str, fmt: str, partition_by: list[str] | None =
 
 
 def new_attempt(path: str) -> str:
-    return f"{path.rstrip('/')}/attempt-{time.strftime('%Y%m%dT%H%M%S')}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+    now = time.time_ns()
+    return f"{path.rstrip('/')}/attempt-{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}-{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def store_table(spark: SparkSession, path: str, df: DataFrame) -> DataFrame:

@@ -6,16 +6,16 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from segmentkit.plans import customers, flowers, properties, property_pipeline, property_quality, transactions
+from segmentkit.plans import customers, flowers, properties, property_pipeline, property_quality, transactions, valuation
 from segmentkit.schemas import SCHEMAS
 from segmentkit.sources.files import read_csv, write_csv
 from segmentkit.streaming.latest import read_latest, run_latest_stream, upsert_latest
 
-FITS = {"customer_kmeans_centroids", "customer_segments", "flower_elbow_curve", "flower_segments"}  # need as many rows as clusters
+FITS = {"customer_scaling_effect", "property_segments", "customer_kmeans_centroids", "customer_segments", "flower_elbow_curve", "flower_segments"}  # need as many rows as clusters
 HELPERS = {"customers", "flowers", "properties", "transactions", "read_table"}
 JOBS = [
     job
-    for module in (customers, flowers, properties, property_pipeline, property_quality, transactions)
+    for module in (customers, flowers, properties, property_pipeline, property_quality, transactions, valuation)
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and list(inspect.signature(job).parameters) == ["spark", "data_dir"] and name not in FITS | HELPERS
 ]
