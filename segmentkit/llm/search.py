@@ -32,7 +32,7 @@ COORDINATES = 4
 def blocks(vectors: DataFrame, rows: int = BLOCK_ROWS) -> DataFrame:
     """Pack (id, vector array<bigint>) rows into (bucket, block, ids, data) by length.
 
-    Blocks hold about ``rows`` rows, however many share a bucket, longest vectors first.
+    Blocks hold about ``rows`` rows, however many share a bucket.
     """
     squared = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     bucket = F.when(squared > 0, F.floor(F.log2(squared) * BUCKETS_PER_DOUBLING / 2)).otherwise(-1)
@@ -94,13 +94,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     they occur; a row never meets rows of its own id. Further columns are ignored.
     """
     usable = vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())).select("id", "vector")
-    # Longest first, so that thresholds rise early. Blocks of rows are dealt to lanes, and
-    # every block of the stated query set goes to each lane once.
+    # Blocks of rows are dealt to lanes, and every block of the stated query set goes to
+    # each lane once. The query set grows with the table, so it is merged, not broadcast.
     lane = F.pmod(F.xxhash64("ids"), F.lit(LANES))
-    candidates = saved(blocks(usable).withColumn("lane", lane).sortWithinPartitions(F.desc("bucket")), "vector_blocks")
+    candidates = saved(blocks(usable).withColumn("lane", lane), "vector_blocks")
     asked = blocks(usable.where(is_query).dropDuplicates(["id"])).select("width", F.col("ids").alias("query_ids"), F.col("data").alias("queries"))
     asked = saved(asked, "query_blocks").withColumn("lane", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(LANES - 1).cast("bigint"))))
-    pairs = candidates.join(asked, ["width", "lane"]).select("width", "query_ids", "queries", "ids", "data")
+    pairs = candidates.join(asked.hint("merge"), ["width", "lane"]).select("width", "query_ids", "queries", "ids", "data")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, float] = {}
