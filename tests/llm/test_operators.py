@@ -179,8 +179,25 @@ def test_classifier_rejects_noise_and_keeps_held_out_text(spark, odd):
 
 
 def test_model_is_a_probability_distribution(spark):
-    surprise, mean = quality.fit_model(spark.createDataFrame([("abc abd é\n" * 5,), (None,), ("Zz, 1",)], "text string"))
-    assert np.allclose(np.exp(-surprise.astype(float)).reshape(-1, quality.WIDTH).sum(1), 1, atol=1e-4) and mean > 0
+    model, grams = quality.fit_model(spark.createDataFrame([("abc abd é\n" * 5,), (None,), ("Zz, 1",)], "text string"))
+    seen = {r["gram"]: r["gain"] for r in grams.collect()}
+    for context in {g // quality.WIDTH for g in seen}:
+        after = [context * quality.WIDTH + c for c in range(quality.WIDTH)]
+        surprise = [model.shorter[g % len(model.shorter)] + model.unseen[context] - seen.get(g, 0) for g in after]
+        assert np.exp(-np.array(surprise, float)).sum() == pytest.approx(1, abs=1e-4)
+    assert model.mean > 0
+
+
+def test_perplexity_is_the_same_whether_gains_are_sent_or_joined(spark, odd, monkeypatch):
+    found = []
+    for entries in (quality.FREQUENT, 7):
+        monkeypatch.setattr(quality, "FREQUENT", entries)
+        model, grams = quality.fit_model(odd.where("doc_id < 40"))
+        assert len(model.frequent) == entries
+        rows = quality.perplexities(odd.select("doc_id", F.xxhash64("text").alias("h"), "text"), model, grams)
+        found.append(sorted((str(r["doc_id"]), r["h"], r["perplexity"] or 0) for r in rows.collect()))
+    assert [r[:2] for r in found[0]] == [r[:2] for r in found[1]] and len(found[0]) == odd.count()
+    assert [r[2] for r in found[0]] == pytest.approx([r[2] for r in found[1]], rel=1e-4)
 
 
 def plain_targets(sizes, weights, most):
