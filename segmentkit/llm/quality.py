@@ -39,6 +39,8 @@ PRIOR_BYTES = 64
 FREQUENT = 1_048_573
 #: Counts that a task holds before it passes them on.
 HELD_COUNTS = 4 << 20
+#: Bytes of text that a task works on at a time.
+BLOCK_BYTES = 1 << 20
 #: Keys that may be broadcast; tables of more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
 
@@ -85,7 +87,7 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, n = np.empty(0, np.int32), np.empty(0, np.int64)
         for batch in batches:
-            for _, data, starts in byte_blocks(batch.column(0)):
+            for _, data, starts in byte_blocks(batch.column(0), BLOCK_BYTES):
                 more, times = np.unique(ngram_codes(data, starts), return_counts=True)
                 grams, n = add_up(np.concatenate([grams, more]), np.concatenate([n, times]))
                 if len(grams) > HELD_COUNTS:
@@ -126,13 +128,13 @@ class Model(NamedTuple):
 
 def shorter_model(tables: list[DataFrame]) -> np.ndarray:
     """Probability of every n-gram of the longest order in ``tables``, which come longest first."""
-    probability = np.full(1, 1 / WIDTH)
+    probability = np.full(1, 1 / WIDTH, np.float32)
     for order, counts in enumerate(reversed(tables), 1):
         found = discounted(counts).toArrow()
         gram, share, rest = (found[c].to_numpy() for c in ("gram", "share", "rest"))
-        left = np.ones(WIDTH ** (order - 1))
+        left = np.ones(WIDTH ** (order - 1), np.float32)
         left[gram // WIDTH] = rest
-        shorter = np.tile(probability.reshape(-1, WIDTH), (WIDTH, 1)) if order > 1 else np.full((1, WIDTH), 1 / WIDTH)
+        shorter = np.tile(probability.reshape(-1, WIDTH), (WIDTH, 1)) if order > 1 else np.full((1, WIDTH), 1 / WIDTH, np.float32)
         probability = (left[:, None] * shorter[: len(left)]).ravel()
         probability[gram] += share
     return probability
@@ -148,7 +150,7 @@ def fit_model(texts: DataFrame) -> tuple[Model, DataFrame]:
     for order in range(ORDER - 1, 0, -1):
         tables.append(tables[-1].groupBy(F.pmod("gram", F.lit(WIDTH**order)).alias("gram")).agg(F.count("*").alias("n")))
     probability = shorter_model(tables[1:])
-    sent = texts.sparkSession.sparkContext.broadcast(probability.astype(np.float32))
+    sent = texts.sparkSession.sparkContext.broadcast(probability)
 
     @F.arrow_udf("double")
     def fallback(gram: pa.Array) -> pa.Array:
@@ -164,7 +166,7 @@ def fit_model(texts: DataFrame) -> tuple[Model, DataFrame]:
     frequent, gain = np.full(FREQUENT, -1, np.int32), np.zeros(FREQUENT, np.float32)
     frequent[best["entry"].to_numpy()], gain[best["entry"].to_numpy()] = best["gram"].to_numpy(), best["gain"].to_numpy()
     mean = grams.agg(F.sum(F.col("n") * F.col("surprise")) / F.sum("n")).first()[0]
-    return Model(-np.log(probability).astype(np.float32), unseen, frequent, gain, float(np.log(WIDTH)) if mean is None else mean), grams
+    return Model(-np.log(probability), unseen, frequent, gain, float(np.log(WIDTH)) if mean is None else mean), grams
 
 
 def perplexities(rows: DataFrame, model: Model, grams: DataFrame) -> DataFrame:
@@ -179,7 +181,7 @@ def perplexities(rows: DataFrame, model: Model, grams: DataFrame) -> DataFrame:
         shorter, unseen, frequent, gain, _ = sent.value
         surprise, size, many = (np.zeros(len(texts), kind) for kind in (np.float64, np.int64, np.int64))
         rare, times = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
-        for row, data, starts in byte_blocks(texts):
+        for row, data, starts in byte_blocks(texts, BLOCK_BYTES):
             code, length = ngram_codes(data, starts), np.diff(starts)
             entry = code % FREQUENT
             known = frequent[entry] == code
