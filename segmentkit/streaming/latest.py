@@ -7,15 +7,18 @@ ids once). A late row with an older date therefore never replaces newer ones, on
 same date joins them and a newer one replaces them; merging a batch twice changes
 nothing, because the merge only takes maxima and removes copies.
 
-Each merge writes a new version folder committed by ``_SUCCESS``; readers use the newest
-committed version, so a merge that died half-way leaves the previous version in force and
-is simply redone. Versions are read from files, so no lineage builds up across batches.
+Parcels are dealt to buckets, and a merge reads and writes only the buckets that its batch
+touches. A version is a small table naming the folder of every bucket, committed by
+``_SUCCESS``; readers use the newest committed version, so a merge that died half-way leaves
+the previous version in force and is simply redone. Versions are read from files, so no
+lineage builds up across batches.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,8 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("logerror", T.DoubleType()),
     ]
 )
+BUCKETS = 64
+VERSION_SCHEMA = "buckets int, bucket int, folder string"  # a row without a bucket keeps their number
 _VERSION = re.compile(r"^version-(\d{12})-[0-9a-f]+$")
 
 
@@ -47,24 +52,10 @@ def latest_rows(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The stored table after merging a raw batch of transactions.
-
-    Only parcels named by the batch's latest rows are recomputed; the stored rows of every
-    other parcel pass through an anti-join against that parcel list (bounded by the batch,
-    so usually broadcast), without being aggregated again.
-    """
-    fresh = latest_rows(batch)
-    if stored is None:
-        return fresh
-    stored = stored.select(*LATEST_SCHEMA.fieldNames())
-    affected = fresh.select("parcelid").distinct()
-    untouched = stored.join(affected, "parcelid", "left_anti")
-    touched = stored.join(affected, "parcelid", "left_semi").unionByName(fresh)
-    touched = touched.withColumnRenamed("transaction_id", "id")
-    kept = latest_per_key(touched, "parcelid", "transactiondate", unique="id")
-    merged = kept.select(F.col("id").alias("transaction_id"), "parcelid", "transactiondate", "logerror")
-    return untouched.select(*LATEST_SCHEMA.fieldNames()).unionByName(merged)
+def merge_latest(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored rows and a batch's latest rows, reduced to those on each parcel's latest date."""
+    rows = stored.select(*LATEST_SCHEMA.fieldNames()).unionByName(fresh)
+    return latest_per_key(rows, "parcelid", "transactiondate", unique="transaction_id")
 
 
 def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
@@ -79,22 +70,45 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return best
 
 
+def bucket_folders(spark: SparkSession, version: str) -> tuple[int, dict[int, str]]:
+    """The number of buckets, and the folder under the table's root of each that has rows."""
+    rows = spark.read.schema(VERSION_SCHEMA).parquet(version).collect()  # at most one row per bucket, and one more
+    return rows[0]["buckets"], {r["bucket"]: r["folder"] for r in rows if r["bucket"] is not None}
+
+
+def _read_folders(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
+    paths = [f"{root.rstrip('/')}/{folder}" for folder in folders]
+    return spark.read.schema(LATEST_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], LATEST_SCHEMA)
+
+
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     found = current_version(spark, root)
-    return None if found is None else spark.read.schema(LATEST_SCHEMA).parquet(found[1])
+    return None if found is None else _read_folders(spark, root, bucket_folders(spark, found[1])[1].values())
 
 
-def upsert_latest(spark: SparkSession, root: str, batch: DataFrame) -> int:
+def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, buckets: int = BUCKETS) -> int:
     """Merge ``batch`` into the table at ``root`` and commit it as the version after the current one.
 
-    Merging is idempotent, so a batch that a stream replays changes nothing.
+    Merging is idempotent, so a batch that a stream replays changes nothing. ``buckets``
+    counts when the table is new; it keeps that number.
     """
     found = current_version(spark, root)
-    stored = None if found is None else spark.read.schema(LATEST_SCHEMA).parquet(found[1])
     version = 0 if found is None else found[0] + 1
-    merged = merge_latest(stored, batch)
-    target = f"{root.rstrip('/')}/version-{version:012d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(target)
+    buckets, folders = (buckets, {}) if found is None else bucket_folders(spark, found[1])
+    bucket = F.pmod(F.xxhash64("parcelid"), F.lit(buckets)).cast("int")
+    name = f"{version:012d}-{uuid.uuid4().hex[:8]}"
+    fresh = latest_rows(batch).persist()
+    try:
+        touched = [r["bucket"] for r in fresh.select(bucket.alias("bucket")).distinct().collect()]
+        if touched:
+            stored = _read_folders(spark, root, [folders[b] for b in touched if b in folders])
+            merged = merge_latest(stored, fresh).withColumn("bucket", bucket)
+            merged.write.partitionBy("bucket").parquet(f"{root.rstrip('/')}/rows-{name}")
+    finally:
+        fresh.unpersist()
+    folders |= {b: f"rows-{name}/bucket={b}" for b in touched}
+    rows = [(buckets, None, None), *[(buckets, b, folder) for b, folder in sorted(folders.items())]]
+    spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.parquet(f"{root.rstrip('/')}/version-{name}")
     return version
 
 

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from segmentkit.schemas import TRANSACTIONS
-from segmentkit.streaming.latest import latest_rows, read_latest, run_latest_stream, upsert_latest
+from segmentkit.streaming.latest import bucket_folders, current_version, latest_rows, read_latest, run_latest_stream, upsert_latest
 
 D = dt.date
 
@@ -64,3 +64,16 @@ def test_stream_resumes_without_losing_or_double_counting(spark):
     assert _ids(final) == _expected() and final.count() == 5
     again = run_latest_stream(spark, source, table, ckpt)
     assert _ids(again) == _expected()
+
+
+def test_a_merge_leaves_the_files_of_untouched_buckets_in_use(spark, tmp_path):
+    root = str(tmp_path)
+    first = [(i, i, 0.5, D(2017, 1, 1)) for i in range(100)]
+    upsert_latest(spark, root, spark.createDataFrame(first, TRANSACTIONS), buckets=8)
+    before = bucket_folders(spark, current_version(spark, root)[1])[1]
+    upsert_latest(spark, root, spark.createDataFrame([(200, 7, 0.1, D(2018, 1, 1))], TRANSACTIONS))
+    buckets, after = bucket_folders(spark, current_version(spark, root)[1])
+    assert buckets == 8 and len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert _ids(read_latest(spark, root)) == {(i, i) for i in range(100) if i != 7} | {(200, 7)}
+    upsert_latest(spark, root, spark.createDataFrame([], TRANSACTIONS))
+    assert read_latest(spark, root).count() == 100
