@@ -36,7 +36,7 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("logerror", T.DoubleType()),
     ]
 )
-BUCKETS = 64
+BUCKETS = 16
 VERSION_SCHEMA = "buckets int, bucket int, folder string"  # a row without a bucket keeps their number
 _VERSION = re.compile(r"^version-(\d{12})-[0-9a-f]+$")
 
@@ -103,7 +103,8 @@ def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, buckets: int
         if touched:
             stored = _read_folders(spark, root, [folders[b] for b in touched if b in folders])
             merged = merge_latest(stored, fresh).withColumn("bucket", bucket)
-            merged.write.partitionBy("bucket").parquet(f"{root.rstrip('/')}/rows-{name}")
+            # Few files for each bucket; Spark splits one that a busy parcel makes large.
+            merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{root.rstrip('/')}/rows-{name}")
     finally:
         fresh.unpersist()
     folders |= {b: f"rows-{name}/bucket={b}" for b in touched}
