@@ -24,7 +24,8 @@ from segmentkit.sources.tables import read_table
 class Rule(NamedTuple):
     """``lead`` then ``secret``; a match counts if ``secret`` has at least ``least`` characters.
 
-    A match that is too short still uses up its text for this rule.
+    A match that is too short still uses up its text for this rule. ``rest`` may follow a
+    match and then belongs to it.
     """
 
     kind: str
@@ -32,9 +33,20 @@ class Rule(NamedTuple):
     secret: str
     least: int
     any_case: bool = False
+    rest: str = ""
 
 
 VALUE = "[A-Za-z0-9+/_.=-]+"
+KEY_NAME = r"\x20([A-Z]+\x20)*PRIVATE\x20KEY-----"
+#: What may stand between two lines of a key: white space, also escaped, quotes and comment signs.
+KEY_GAP = r"""([\x20\x09\x0A\x0D"'#>*,]|\\[nrt]|\+[\x20\x0A\x0D])+"""
+#: A key goes on to its END line, or, if another mark or the text's end comes first, as far as
+#: header lines and base64 do; the last of these lines may be short.
+KEY_REST = (
+    rf"(-?-?-?-?[\x00-\x2C\x2E-\xFF])*-----END{KEY_NAME}"
+    rf"|({KEY_GAP}[A-Za-z0-9-]+:\x20[\x20-\x5B\x5D-\x7E]*)*({KEY_GAP}[A-Za-z0-9+/=]{{16,}})+((\x0D?\x0A|\\n)[\x20\x09]*[A-Za-z0-9+/=]+)?"
+    "|"
+)
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?""", VALUE, 6, any_case=True),
     Rule("access", "", "AKIA[A-Z0-9]+", 20),
@@ -42,7 +54,7 @@ RULES = (
     Rule("github", "", "gh[opsur]_[A-Za-z0-9]+", 40),
     Rule("slack", "", "xox[abprs]-[A-Za-z0-9-]+", 15),
     Rule("jwt", "", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_.-]+", 30),
-    Rule("private_key", "", r"-----BEGIN\x20([A-Z]+\x20)*PRIVATE\x20KEY-----", 1),
+    Rule("private_key", "", f"-----BEGIN{KEY_NAME}", 1, rest=f"({KEY_REST})"),
 )
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 
@@ -51,7 +63,7 @@ class Scanner(NamedTuple):
     rules: Sequence[Rule]
     all: Automaton  # every rule, anywhere
     alone: list[Automaton]  # each rule, anywhere
-    forward: list[Automaton]  # each rule from where it begins
+    forward: list[Automaton]  # each rule from where it begins, and what follows
     backward: list[Automaton]  # each rule from where it ends
 
 
@@ -62,7 +74,7 @@ def build_scanner(rules: tuple[Rule, ...] = RULES) -> Scanner:
         rules,
         compile_all(trees, anywhere=True),
         [compile_all([t], anywhere=True) for t in trees],
-        [compile_all([t]) for t in trees],
+        [compile_all([("join", [t, parse(r.rest)])]) for t, r in zip(trees, rules, strict=True)],
         [compile_all([reverse(t)]) for t in trees],
     )
 
