@@ -8,7 +8,7 @@ text there is, and every task holds those. A document's perplexity is what they
 the gains of its longest n-grams. The most frequent gains, a table of fixed size, are sent
 along; all others are joined with the sharded model and added up for each document. A
 document is rejected if its perplexity is beyond what nearly all trusted texts of its
-language reach. A quarter of the trusted texts is kept out of the model to find that limit,
+language reach; in a language without trusted texts, if it stands out from the others. A quarter of the trusted texts is kept out of the model to find that limit,
 since a model is never surprised by what it was fitted on.
 """
 
@@ -31,6 +31,8 @@ ORDER = 5
 #: Trusted texts of a language that stay below its limit, and how far beyond that is still good.
 QUANTILE = 0.995
 SLACK = 1.05
+#: Distances of the quartiles from which on a text is an outlier in a language without trusted texts.
+OUTER = 3
 #: One in so many trusted texts sets the limits; the others make the model.
 HELD_OUT = 4
 #: Texts are scored as if so many bytes of average trusted text came before them.
@@ -208,14 +210,23 @@ def perplexities(rows: DataFrame, model: Model, grams: DataFrame) -> DataFrame:
     return rows.join(gains, "row", "left").select(*kept, perplexity.alias("perplexity"))
 
 
+def outer_fences(scores: DataFrame, slack: float) -> DataFrame:
+    """(lang, fence): three times the distance of the quartiles above the upper one, in log perplexity."""
+    quartiles = F.percentile_approx(F.log("perplexity"), [0.25, 0.75], 10_000)
+    found = scores.where("perplexity is not null").groupBy("lang").agg(quartiles.alias("q"))
+    return found.select("lang", (F.exp(F.col("q")[1] + OUTER * (F.col("q")[1] - F.col("q")[0])) * slack).alias("fence"))
+
+
 def classify(df: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, slack: float = SLACK, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per row of ``df``: ``key``, ``lang``, ``text_hash``, ``perplexity``, ``limit`` and ``accepted``.
 
     ``trusted`` lists the keys of trusted rows of ``df``. One in ``HELD_OUT`` of them, by a
     hash of the key, sets the limits, and the model is fitted on all others. ``limit`` is the
-    ``quantile`` of the held-out perplexities in the row's language, times ``slack``; a
-    language without any (NULL is one) takes that of all. Texts that are NULL or empty are
-    rejected. Without held-out texts nothing else is.
+    ``quantile`` of the held-out perplexities in the row's language, times ``slack``. The
+    model does not know a language without any (NULL is one), so that is measured by itself:
+    only outliers among its own perplexities are rejected, and none below the limit of all
+    held-out texts. Texts that are NULL or empty are rejected. Without held-out texts
+    nothing else is.
     Repeated rows stay. ``text_hash`` tells apart rows with one key.
     """
     keys = trusted.select(F.col(key).alias("key")).distinct()
@@ -227,10 +238,14 @@ def classify(df: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, slac
     known = scores.join(held, "key", "left_semi").where("perplexity is not null")
     limits = known.rollup("lang").agg(F.grouping("lang").alias("overall"), (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit"))
     found = limits.collect()  # one row for each language
-    limit = F.lit(next((r["limit"] for r in found if r["overall"]), None)).cast("double")
-    for row in found:
-        if not row["overall"]:
-            limit = F.when(F.col("lang").eqNullSafe(F.lit(row["lang"])), F.lit(row["limit"])).otherwise(limit)
+    overall = next((r["limit"] for r in found if r["overall"]), None)
+    by_lang = {}
+    if overall is not None:
+        by_lang = {r["lang"]: max(overall, r["fence"]) for r in outer_fences(scores, slack).collect()}
+        by_lang |= {r["lang"]: r["limit"] for r in found if not r["overall"]}
+    limit = F.lit(overall).cast("double")
+    for name, most in by_lang.items():
+        limit = F.when(F.col("lang").eqNullSafe(F.lit(name)), F.lit(most)).otherwise(limit)
     scores = scores.withColumn("limit", limit)
     accepted = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
     return scores.withColumn("accepted", accepted).withColumnsRenamed({"key": key, "lang": lang})

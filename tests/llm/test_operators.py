@@ -178,6 +178,15 @@ def test_classifier_rejects_noise_and_keeps_held_out_text(spark, odd):
     assert quality.classify(odd.limit(0), trusted).count() == 0
 
 
+def test_clean_texts_in_a_language_without_trusted_texts_stay(spark):
+    rng = random.Random(6)
+    known, other = ["the", "cat", "sat", "on", "mat", "and", "dog"], ["où", "forêt", "jusqu'à", "vieux", "quai", "bruyère", "février"]
+    texts = [(i, " ".join(rng.choices(known if i < 300 else other, k=40)), "en" if i < 300 else "fr", None, 1, None) for i in range(500)]
+    trusted = spark.range(0, 200).withColumnRenamed("id", "doc_id")
+    found = {r["doc_id"]: r["accepted"] for r in quality.classify(documents(spark, texts), trusted).collect()}
+    assert all(found[i] for i in range(300, 500))
+
+
 def test_model_is_a_probability_distribution(spark):
     model, grams = quality.fit_model(spark.createDataFrame([("abc abd é\n" * 5,), (None,), ("Zz, 1",)], "text string"))
     seen = {r["gram"]: r["gain"] for r in grams.collect()}
