@@ -10,17 +10,22 @@ along; all others are joined with the sharded model and added up for each docume
 document is rejected if its perplexity is beyond what nearly all trusted texts of its
 language reach; in a language without trusted texts, if it stands out from the others. A quarter of the trusted texts is kept out of the model to find that limit,
 since a model is never surprised by what it was fitted on.
+
+Text can also be too predictable. What hardly any trusted text falls below is a limit too,
+for the perplexity and for the density: the part of its size that a text keeps when it is
+compressed. Words that are rare in themselves but come again and again show only there.
 """
 
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentkit.llm.tables import byte_blocks, saved
@@ -31,6 +36,8 @@ ORDER = 5
 #: Trusted texts of a language that stay below its limit, and how far beyond that is still good.
 QUANTILE = 0.995
 SLACK = 1.05
+#: How far below the least density of trusted texts is still good.
+DENSITY_SLACK = 1.25
 #: Distances of the quartiles from which on a text is an outlier in a language without trusted texts.
 OUTER = 3
 #: One in so many trusted texts sets the limits; the others make the model.
@@ -172,16 +179,16 @@ def fit_model(texts: DataFrame) -> tuple[Model, DataFrame]:
 
 
 def perplexities(rows: DataFrame, model: Model, grams: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``perplexity`` for each byte; NULL for NULL and empty texts.
+    """Replace ``text`` by its ``perplexity`` for each byte and its ``density``; NULL for NULL and empty texts.
 
     A few bytes say little, so short texts are drawn towards the mean of trusted text.
     """
     sent = rows.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<surprise:double,bytes:bigint,rare:array<int>,times:array<int>>")
+    @F.arrow_udf("struct<surprise:double,bytes:bigint,packed:bigint,rare:array<int>,times:array<int>>")
     def read(texts: pa.Array) -> pa.Array:
         shorter, unseen, frequent, gain, _ = sent.value
-        surprise, size, many = (np.zeros(len(texts), kind) for kind in (np.float64, np.int64, np.int64))
+        surprise, size, packed, many = (np.zeros(len(texts), kind) for kind in (np.float64, np.int64, np.int64, np.int64))
         rare, times = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
         for row, data, starts in byte_blocks(texts, BLOCK_BYTES):
             code, length = ngram_codes(data, starts), np.diff(starts)
@@ -191,6 +198,7 @@ def perplexities(rows: DataFrame, model: Model, grams: DataFrame) -> DataFrame:
             sums = np.concatenate([[0.0], np.cumsum(each, dtype=np.float64)])
             at = slice(row, row + len(length))
             surprise[at], size[at] = sums[starts[1:]] - sums[starts[:-1]], length
+            packed[at] = [len(zlib.compress(data[a:b], 1, -zlib.MAX_WBITS)) for a, b in zip(starts[:-1], starts[1:], strict=True)]
             other = np.flatnonzero(~known)
             text = np.searchsorted(starts, other, "right") - 1
             found, n = np.unique((text << 32) | code[other], return_counts=True)
@@ -199,7 +207,7 @@ def perplexities(rows: DataFrame, model: Model, grams: DataFrame) -> DataFrame:
             times.append(n.astype(np.int32))
         ends = pa.array(np.concatenate([[0], np.cumsum(many)]).astype(np.int32))
         lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x))) for x in (rare, times)]
-        return pa.StructArray.from_arrays([pa.array(surprise), pa.array(size), *lists], ["surprise", "bytes", "rare", "times"])
+        return pa.StructArray.from_arrays([pa.array(surprise), pa.array(size), pa.array(packed), *lists], ["surprise", "bytes", "packed", "rare", "times"])
 
     kept = [c for c in rows.columns if c != "text"]
     rows = saved(rows.select(*kept, F.monotonically_increasing_id().alias("row"), read("text").alias("read")), "surprise")
@@ -207,25 +215,33 @@ def perplexities(rows: DataFrame, model: Model, grams: DataFrame) -> DataFrame:
     gains = rare.join(grams.select("gram", "gain"), "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("gain")).alias("gained"))
     total = F.col("read.surprise") - F.coalesce("gained", F.lit(0.0)) + PRIOR_BYTES * model.mean
     perplexity = F.when(F.col("read.bytes") > 0, F.exp(total / (F.col("read.bytes") + PRIOR_BYTES)))
-    return rows.join(gains, "row", "left").select(*kept, perplexity.alias("perplexity"))
+    density = F.when(F.col("read.bytes") > 0, F.col("read.packed") / F.col("read.bytes"))
+    return rows.join(gains, "row", "left").select(*kept, perplexity.alias("perplexity"), density.alias("density"))
 
 
 def outer_fences(scores: DataFrame, slack: float) -> DataFrame:
-    """(lang, fence): three times the distance of the quartiles above the upper one, in log perplexity."""
-    quartiles = F.percentile_approx(F.log("perplexity"), [0.25, 0.75], 10_000)
-    found = scores.where("perplexity is not null").groupBy("lang").agg(quartiles.alias("q"))
-    return found.select("lang", (F.exp(F.col("q")[1] + OUTER * (F.col("q")[1] - F.col("q")[0])) * slack).alias("fence"))
+    """(lang, limit, least_density): three times the distance of the quartiles beyond them, in logarithms."""
+
+    def quartiles(name: str) -> Column:
+        return F.percentile_approx(F.log(name), [0.25, 0.75], 10_000).alias(name)
+
+    def beyond(name: str, end: int) -> Column:
+        return F.exp(F.col(name)[end] + OUTER * (F.col(name)[end] - F.col(name)[1 - end]))
+
+    found = scores.where("perplexity is not null").groupBy("lang").agg(quartiles("perplexity"), quartiles("density"))
+    return found.select("lang", (beyond("perplexity", 1) * slack).alias("limit"), (beyond("density", 0) / DENSITY_SLACK).alias("least_density"))
 
 
 def classify(df: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, slack: float = SLACK, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
-    """One row per row of ``df``: ``key``, ``lang``, ``text_hash``, ``perplexity``, ``limit`` and ``accepted``.
+    """One row per row of ``df``: ``key``, ``lang``, ``text_hash``, ``perplexity``, ``density``,
+    their limits ``limit``, ``least`` and ``least_density``, and ``accepted``.
 
     ``trusted`` lists the keys of trusted rows of ``df``. One in ``HELD_OUT`` of them, by a
     hash of the key, sets the limits, and the model is fitted on all others. ``limit`` is the
     ``quantile`` of the held-out perplexities in the row's language, times ``slack``. The
     model does not know a language without any (NULL is one), so that is measured by itself:
-    only outliers among its own perplexities are rejected, and none below the limit of all
-    held-out texts. Texts that are NULL or empty are rejected. Without held-out texts
+    only outliers among its own perplexities are rejected, and none within the limits of all
+    held-out texts. ``least`` and ``least_density`` are the same quantile from below. Texts that are NULL or empty are rejected. Without held-out texts
     nothing else is.
     Repeated rows stay. ``text_hash`` tells apart rows with one key.
     """
@@ -236,18 +252,26 @@ def classify(df: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, slac
     model, grams = fit_model(rows.join(fitted, "key", "left_semi"))
     scores = saved(perplexities(rows, model, grams), "perplexity")
     known = scores.join(held, "key", "left_semi").where("perplexity is not null")
-    limits = known.rollup("lang").agg(F.grouping("lang").alias("overall"), (F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit"))
-    found = limits.collect()  # one row for each language
-    overall = next((r["limit"] for r in found if r["overall"]), None)
+    quantiles = {
+        "limit": F.percentile_approx("perplexity", quantile, 10_000) * slack,
+        "least": F.percentile_approx("perplexity", 1 - quantile, 10_000) / slack,
+        "least_density": F.percentile_approx("density", 1 - quantile, 10_000) / DENSITY_SLACK,
+    }
+    limits = known.rollup("lang").agg(F.grouping("lang").alias("overall"), *[q.alias(name) for name, q in quantiles.items()])
+    found = [r.asDict() for r in limits.collect()]  # one row for each language
+    overall = next((r for r in found if r["overall"]), dict.fromkeys(quantiles))
     by_lang = {}
-    if overall is not None:
-        by_lang = {r["lang"]: max(overall, r["fence"]) for r in outer_fences(scores, slack).collect()}
-        by_lang |= {r["lang"]: r["limit"] for r in found if not r["overall"]}
-    limit = F.lit(overall).cast("double")
-    for name, most in by_lang.items():
-        limit = F.when(F.col("lang").eqNullSafe(F.lit(name)), F.lit(most)).otherwise(limit)
-    scores = scores.withColumn("limit", limit)
-    accepted = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))
+    if overall["limit"] is not None:
+        for r in outer_fences(scores, slack).collect():
+            by_lang[r["lang"]] = overall | {"limit": max(overall["limit"], r["limit"]), "least_density": min(overall["least_density"], r["least_density"])}
+        by_lang |= {r["lang"]: r for r in found if not r["overall"]}
+    for name in quantiles:
+        limit = F.lit(overall[name]).cast("double")
+        for lang_name, row in by_lang.items():
+            limit = F.when(F.col("lang").eqNullSafe(F.lit(lang_name)), F.lit(row[name])).otherwise(limit)
+        scores = scores.withColumn(name, limit)
+    usual = F.col("perplexity").between(F.col("least"), F.col("limit")) & (F.col("density") >= F.col("least_density"))
+    accepted = F.col("perplexity").isNotNull() & F.coalesce(usual, F.lit(True))
     return scores.withColumn("accepted", accepted).withColumnsRenamed({"key": key, "lang": lang})
 
 

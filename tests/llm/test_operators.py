@@ -187,6 +187,17 @@ def test_clean_texts_in_a_language_without_trusted_texts_stay(spark):
     assert all(found[i] for i in range(300, 500))
 
 
+def test_texts_that_are_too_predictable_are_rejected(spark):
+    rng = random.Random(7)
+    names = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(2, 8))) for _ in range(400)]
+    good = [(i, " ".join(rng.choices(names, k=120)), "en", None, 1, None) for i in range(300)]
+    often = [(1000 + i, " ".join([names[i]] * 300), "en", None, 1, None) for i in range(20)]
+    runs = [(2000 + i, " ".join(w for w in rng.sample(names, 12) for _ in range(15)), "en", None, 1, None) for i in range(20)]
+    trusted = spark.range(0, 200).withColumnRenamed("id", "doc_id")
+    found = {r["doc_id"]: r["accepted"] for r in quality.classify(documents(spark, good + often + runs), trusted).collect()}
+    assert sum(found[i] for i in range(200, 300)) >= 95 and not any(found[r[0]] for r in often + runs)
+
+
 def test_model_is_a_probability_distribution(spark):
     model, grams = quality.fit_model(spark.createDataFrame([("abc abd é\n" * 5,), (None,), ("Zz, 1",)], "text string"))
     seen = {r["gram"]: r["gain"] for r in grams.collect()}
