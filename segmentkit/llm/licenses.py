@@ -1,8 +1,9 @@
 """License scans: headers and license files by TF-IDF likeness, then inheritance by folder.
 
-Every line of a file is compared with short templates of license notices: both are sparse
-vectors of word counts weighted by how rare the words are among all files, and the cosine
-says how alike they are. Files without a notice of their own take over the license of the
+Templates of license notices are compared with runs of as many words in a file, wherever
+its lines break: both are sparse vectors of word counts weighted by how rare the words are
+among all files, and the cosine says how alike they are. Only runs around a template's
+rarest words are looked at, and its numbers have to occur, since they tell versions apart. Files without a notice of their own take over the license of the
 nearest folder above them that holds a license file, found by joining paths.
 """
 
@@ -20,18 +21,44 @@ from pyspark.sql import functions as F
 
 from segmentkit.llm.tables import saved, text_bytes
 
+GNU_HEADER = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+
+
+def gnu(name: str, kind: str, version: str, date: str) -> list[str]:
+    """Notices of a GNU license; ``kind`` is the word before "General", if any."""
+    title = f"GNU {kind}General Public License"
+    short = [f"This work is licensed under the {title}, version {version}", f"{title}, version {version}", f"{title} v{version}", f"{name}v{version}"]
+    return [*short, GNU_HEADER.format(kind, version), f"{title} Version {version}, {date}"]
+
+
 #: Notices as they stand in headers and license files, by license identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0", "Apache License Version 2.0, January 2004"],
-    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT", "The MIT License (MIT)"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-or-later", "GNU General Public License Version 3, 29 June 2007"],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license", "SPDX-License-Identifier: BSD-3-Clause"],
+    "MIT": [
+        "Released under the MIT License", "Licensed under the MIT License", "under the terms of the MIT License", "SPDX-License-Identifier: MIT", "The MIT License (MIT)",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction",
+    ],
+    "GPL-2.0": [*gnu("GPL", "", "2", "June 1991"), "SPDX-License-Identifier: GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0"],
+    "GPL-3.0": [*gnu("GPL", "", "3", "29 June 2007"), "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-3.0-only"],
+    "LGPL-2.1": [*gnu("LGPL", "Lesser ", "2.1", "February 1999"), "SPDX-License-Identifier: LGPL-2.1-or-later", "SPDX-License-Identifier: LGPL-2.1-only"],
+    "LGPL-3.0": [*gnu("LGPL", "Lesser ", "3", "29 June 2007"), "SPDX-License-Identifier: LGPL-3.0-or-later", "SPDX-License-Identifier: LGPL-3.0-only"],
+    "AGPL-3.0": [*gnu("AGPL", "Affero ", "3", "19 November 2007"), "SPDX-License-Identifier: AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-only"],
+    "BSD-3-Clause": [
+        "Use of this source code is governed by a BSD-style license", "SPDX-License-Identifier: BSD-3-Clause",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+    ],
+    "BSD-2-Clause": [
+        "SPDX-License-Identifier: BSD-2-Clause",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY",
+    ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
 }
 WORDS = re.compile(rb"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 LIKENESS = 0.75
+#: Words that a notice may have more or fewer than its template before the rare word.
+SHIFT = 2
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|notice)([.-].*)?$"
 
 
@@ -56,36 +83,50 @@ def document_frequencies(texts: DataFrame, terms: list[bytes]) -> tuple[int, dic
 
 
 class Matcher:
-    """Cosines of lines with templates; words that no template has count as the rarest."""
+    """Cosines of runs of words with templates; words that no template has count as the rarest."""
 
     def __init__(self, templates: Mapping[str, list[str]], files: int, frequency: Mapping[bytes, int], least: float) -> None:
         self.least = least
         self.rarest = math.log(1 + files) + 1
         self.weight = {t: math.log((1 + files) / (1 + n)) + 1 for t, n in frequency.items()}
         self.vectors = []
+        self.around: dict[bytes, list[tuple[int, int]]] = {}  # rare word -> templates and its places in them
         for name, notices in templates.items():
             for notice in notices:
-                vector = {t: n * self.weight[t] for t, n in Counter(words(notice.encode())).items()}
+                terms = words(notice.encode())
+                vector = {t: n * self.weight[t] for t, n in Counter(terms).items()}
                 norm = math.sqrt(sum(v * v for v in vector.values()))
-                self.vectors.append((name, {t: v / norm for t, v in vector.items()}))
+                for rare in sorted(vector, key=lambda t: (-self.weight[t], t))[:2]:
+                    self.around.setdefault(rare, []).append((len(self.vectors), terms.index(rare)))
+                numbers = {t for t in vector if any(48 <= c < 58 for c in t)}
+                self.vectors.append((name, len(terms), {t: v / norm for t, v in vector.items()}, numbers))
+
+    def likeness(self, run: list[bytes], template: dict[bytes, float]) -> float:
+        vector = {t: n * self.weight.get(t, self.rarest) for t, n in Counter(run).items()}
+        norm = math.sqrt(sum(v * v for v in vector.values()))
+        return round(sum(v * vector.get(t, 0.0) for t, v in template.items()) / norm, 9)
 
     def best(self, text: bytes) -> tuple[float, str | None]:
-        """The likeness and license of the line most like a template, (0, None) below ``least``."""
-        found: tuple[float, str | None] = (0.0, None)
-        for line in text.lower().split(b"\n"):
-            terms = WORDS.findall(line)
-            known = [t for t in terms if t in self.weight]
-            # Words outside the templates make a line longer, and bound its cosine from above.
-            if not known or sum([self.weight[t] for t in known]) < self.least * self.rarest * math.sqrt(len(terms) - len(known)):
-                continue
-            counts = Counter(terms)
-            vector = {t: n * self.weight.get(t, self.rarest) for t, n in counts.items()}
-            norm = math.sqrt(sum(v * v for v in vector.values()))
-            for name, template in self.vectors:
-                likeness = sum(v * vector.get(t, 0.0) for t, v in template.items()) / norm
-                if likeness >= self.least and likeness > found[0]:
-                    found = (likeness, name)
-        return found
+        """The likeness and license of the notice most like a template, (0, None) below ``least``.
+
+        Of equally good ones the longest counts, then the first.
+        """
+        terms = words(text)
+        best: tuple[float, int] = (0.0, 0)
+        license_name, seen = None, set()
+        for at, word in enumerate(terms):
+            for number, place in self.around.get(word, ()):
+                name, size, template, numbers = self.vectors[number]
+                for start in range(max(at - place - SHIFT, 0), max(at - place + SHIFT, 0) + 1):
+                    run = terms[start : start + size]
+                    key = (number, *run)
+                    if len(run) < size or (1.0, size) <= best or not numbers.issubset(run) or key in seen:
+                        continue
+                    seen.add(key)
+                    found = (self.likeness(run, template), size)
+                    if found[0] >= self.least and found > best:
+                        best, license_name = found, name
+        return best[0], license_name
 
 
 def inherit(scanned: DataFrame) -> DataFrame:

@@ -153,6 +153,21 @@ def test_licenses_are_found_and_inherited(spark):
     }
 
 
+def test_notices_are_found_among_other_words_and_across_lines(spark):
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version."
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction, including without limitation the rights"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    cases = [
+        ("Copyright (c) 2021 Jane Doe. Released under the MIT License.", "MIT"), ("This project is released under the MIT License, see LICENSE for details.", "MIT"),
+        (gpl.format(3), "GPL-3.0"), (gpl.format(2), "GPL-2.0"), (mit, "MIT"), (bsd, "BSD-3-Clause"), ("GNU General Public License, version 2", "GPL-2.0"),
+        ("GNU Lesser General Public License, version 3", "LGPL-3.0"), ("The license of a driver in general, version 3 of the public form", None),
+        ("MIT", None), ("SPDX-License-Identifier:", None),
+    ]
+    rows = [(f"{i}/x", text) for i, (text, _) in enumerate(cases)] + [(f"n{i}/x", f"the river is of this {i}") for i in range(200)]
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [found[f"{i}/x"] for i in range(len(cases))] == [name for _, name in cases]
+
+
 def test_fingerprints_tell_texts_apart_and_locate_edits(spark):
     text = "\n".join(f"Line {i} of a text. It has two sentences." for i in range(50))
     edited = text.replace("Line 30 of", "Line XX of")
