@@ -30,7 +30,6 @@ MODEL2_FEATURES, MODEL2_K = ["under_40", "income_bin", "spending_score"], 3
 ELBOW_KS = range(2, 12)
 SCATTER_POINTS = 2_000
 SCATTER_SEED = 42
-KMEANS_SEED = 42
 
 
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,7 @@ def customer_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centroids, sizes and SSE of a k = 4 fit on income and spending score."""
-    fit = kmeans.fit_kmeans(customers(spark, data_dir), ["annual_income", "spending_score"], 4, seed=KMEANS_SEED)
+    fit = kmeans.fit_kmeans(customers(spark, data_dir), ["annual_income", "spending_score"], 4)
     return fit.table(spark)
 
 
@@ -167,7 +166,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = feature_codes(customers(spark, data_dir))
     models = {"cluster_model1": MODEL1_FEATURES, "cluster_model2": MODEL2_FEATURES}
     chosen = {"cluster_model1": MODEL1_K, "cluster_model2": MODEL2_K}
-    fits = kmeans.sweeps(coded, models, ELBOW_KS, seed=KMEANS_SEED)
+    fits = kmeans.sweeps(coded, models, ELBOW_KS)
     out = coded
     for name, sweep in fits.items():
         store_table(spark, f"{path}/elbow_{name}", kmeans.inertia_table(spark, sweep, name))
@@ -200,9 +199,10 @@ def customer_scaling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = feature_codes(customers(spark, data_dir))
     complete = coded.where(F.col("gender_code").isNotNull() & F.col("age").isNotNull() & F.col("annual_income").isNotNull())
     coded = MinMaxScaler.fit(complete, MODEL1_FEATURES).transform(coded)
+    models = {"cluster_unscaled": MODEL1_FEATURES, "cluster_scaled": [f"{f}_scaled" for f in MODEL1_FEATURES]}
     out = coded
-    for name, features in (("cluster_unscaled", MODEL1_FEATURES), ("cluster_scaled", [f"{f}_scaled" for f in MODEL1_FEATURES])):
-        out = kmeans.fit_kmeans(coded, features, MODEL1_K, seed=KMEANS_SEED).assign(out, name=name)
+    for name, [(_, fit)] in kmeans.sweeps(coded, models, [MODEL1_K]).items():
+        out = fit.assign(out, name=name)
     out = out.select("customer_id", "cluster_unscaled", "cluster_scaled")
     path = stable_dir(spark, "customer_scaling_effect", data_dir, __version__)
     pairs = out.where("cluster_unscaled is not null").groupBy("cluster_unscaled", "cluster_scaled").agg(F.count("*").alias("customers"))

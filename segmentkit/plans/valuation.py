@@ -18,7 +18,7 @@ from segmentkit.sources.snapshot import store_table
 from segmentkit.sources.tables import read_table
 
 SEGMENT_FEATURES = ["latitude", "longitude", "calculatedfinishedsquarefeet", "yearbuilt", "taxvaluedollarcnt"]
-SEGMENTS, ELBOW_KS, SEED = 4, range(2, 12), 42
+SEGMENTS, ELBOW_KS = 4, range(2, 12)
 MODEL_FEATURES = ["calculatedfinishedsquarefeet", "yearbuilt", "taxvaluedollarcnt", "bedroomcnt", "bathroomcnt"]
 DECILES = 10
 
@@ -86,7 +86,7 @@ def property_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     scaler = MinMaxScaler.fit(rows.where(complete & (F.col("split") == "train")), SEGMENT_FEATURES)
     scaled = [f"{f}_scaled" for f in SEGMENT_FEATURES]
     rows = scaler.transform(rows)
-    fits = kmeans.elbow(rows.where("split = 'train'"), scaled, ELBOW_KS, seed=SEED)
+    fits = kmeans.elbow(rows.where("split = 'train'"), scaled, ELBOW_KS)
     clustered = dict(fits)[SEGMENTS].assign(rows, name="cluster")
     path = stable_dir(spark, "property_segments", data_dir, __version__)
     store_table(spark, f"{path}/elbow", kmeans.inertia_table(spark, fits, "property_segments"))

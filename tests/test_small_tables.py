@@ -11,13 +11,13 @@ from segmentkit.schemas import SCHEMAS
 from segmentkit.sources.files import read_csv, write_csv
 from segmentkit.streaming.latest import read_latest, run_latest_stream, upsert_latest
 
-FITS = {"customer_scaling_effect", "property_segments", "customer_kmeans_centroids", "customer_segments", "flower_elbow_curve", "flower_segments"}  # need as many rows as clusters
+FITS = [customers.customer_scaling_effect, customers.customer_kmeans_centroids, customers.customer_segments, flowers.flower_elbow_curve, flowers.flower_segments, valuation.property_segments]
 HELPERS = {"customers", "flowers", "properties", "transactions", "read_table"}
 JOBS = [
     job
     for module in (customers, flowers, properties, property_pipeline, property_quality, transactions, valuation)
     for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and list(inspect.signature(job).parameters) == ["spark", "data_dir"] and name not in FITS | HELPERS
+    if job.__module__ == module.__name__ and list(inspect.signature(job).parameters) == ["spark", "data_dir"] and name not in HELPERS
 ]
 
 
@@ -39,6 +39,17 @@ def test_jobs_run_on_small_tables(spark, small_folder):
     assert not failed
 
 
+@pytest.mark.parametrize("rows", [1, 3])
+def test_fits_end_with_fewer_rows_than_clusters(spark, data_root, tmp_path, rows):
+    """There are never more clusters than distinct points."""
+    for name in SCHEMAS:
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").limit(rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in FITS:
+        table = job(spark, str(tmp_path))
+        clusters = [c for c in table.columns if c.startswith("cluster")]
+        assert all((r[c] or 0) < rows for r in table.select(*clusters).collect() for c in clusters)
+
+
 def test_columns_come_from_the_file(spark, data_root, tmp_path):
     table = spark.read.parquet(f"{data_root}/sf0.001/properties_2017.parquet").limit(30)
     table.select(F.lit(1.5).alias("further"), "*").write.parquet(f"{tmp_path}/properties_2017.parquet")
