@@ -1,11 +1,12 @@
 """Exact and approximate quantiles, per group and across many columns at once.
 
 Exact quantiles interpolate linearly between order statistics: at h = (n - 1) * q the
-value is x[floor h] + (h - floor h) * (x[floor h + 1] - x[floor h]). The values are first
-reduced to one count per (group, value), which partial aggregation does before any
-shuffle. Running totals of the counts over range partitions say which ranks each value
-covers, so the order statistics are read off one table. No group is held or sorted in one
-task, whatever its size.
+value is x[floor h] + (h - floor h) * (x[floor h + 1] - x[floor h]). Nothing sorts all values
+to find them. A first pass sketches each group, which gives narrow ranges of values that hold
+the wanted order statistics. A second pass counts rows: value by value inside these ranges, and
+as a whole between them. Running totals of those few counts say which ranks each value covers,
+so the order statistics are read off one small table. No group is held or sorted in one task,
+whatever its size.
 """
 
 from __future__ import annotations
@@ -15,8 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from segmentkit.config import checkpoint_root
 from segmentkit.functions.missing import clean_value, is_missing
 from segmentkit.operators.ranking import running_totals
+from segmentkit.operators.relational import bounded_broadcast
+
+#: A sketched quantile's rank is off by at most one in so many rows; groups of no more rows are counted as they are.
+ACCURACY = 10_000
+#: Ranges reach so many times that error to both sides of a quantile.
+MARGIN = 3
 
 
 def _qname(q: float) -> str:
@@ -40,6 +48,17 @@ def value_ranks(df: DataFrame, value: str, groups: Sequence[str] = (), extra: Se
     return running_totals(counts, [F.col(c).asc() for c in (*groups, value)], "count", "upto")
 
 
+def _narrowed(rows: DataFrame, ranges: int) -> DataFrame:
+    """Replace each value by ``_at``: itself inside the ranges of ``_ends``, and otherwise the end
+    of the last range before it, marked as ``beyond`` that."""
+    v, ends = F.col("_v"), F.col("_ends")
+    inside = F.col("_n") <= ACCURACY
+    for i in range(ranges):
+        inside = inside | v.between(ends[2 * i], ends[2 * i + 1])
+    passed = F.array_max(F.array(*[F.when(v > ends[2 * i + 1], ends[2 * i + 1]) for i in range(ranges)]))
+    return rows.select("_gk", F.struct(F.when(inside, v).otherwise(passed).alias("value"), F.when(inside, 0).otherwise(1).alias("beyond")).alias("_at"))
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -55,14 +74,15 @@ def exact_quantiles(
     """
     names = list(names) if names else [_qname(q) for q in probs]
     clean = F.when(~is_missing(df, value), F.col(value).cast("double"))
-    ranks = value_ranks(df.select(_group_key(groups).alias("_gk"), clean.alias("_v")), "_v", ["_gk"])
-    # Missing values come first in each group and are passed over.
-    spans = ranks.groupBy("_gk").agg(
-        F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("count"))), F.lit(0)).alias("_n"), F.max("upto").alias("_end")
-    )
-    first = F.col("_end") - F.col("_n")  # ranks of the group's values, from 0, begin after this many rows
-    ranked = ranks.where(F.col("_v").isNotNull()).join(spans, "_gk").withColumn("_below", F.col("upto") - F.col("count") - first)
-    ranked = ranked.withColumn("_upto", F.col("upto") - first)
+    rows = df.select(_group_key(groups).alias("_gk"), clean.alias("_v"))
+    checkpoint_root(df.sparkSession)
+    ends = [min(max(q + side * MARGIN / ACCURACY, 0.0), 1.0) for q in probs for side in (-1, 1)]
+    spans = rows.groupBy("_gk").agg(F.count("_v").alias("_n"), F.percentile_approx("_v", ends, ACCURACY).alias("_ends")).checkpoint()
+    ranks = value_ranks(_narrowed(rows.where("_v is not null").join(bounded_broadcast(spans), "_gk"), len(probs)), "_at", ["_gk"])
+    spans = spans.drop("_ends").join(ranks.groupBy("_gk").agg(F.max("upto").alias("_end")), "_gk", "left")
+    first = F.col("_end") - F.col("_n")  # the rows of the groups before
+    ranked = ranks.join(spans, "_gk").where("_at.beyond = 0").withColumn("_v", F.col("_at.value"))
+    ranked = ranked.withColumn("_below", F.col("upto") - F.col("count") - first).withColumn("_upto", F.col("upto") - first)
     picks, columns = [], []
     for i, (q, name) in enumerate(zip(probs, names)):
         h = (F.col("_n") - F.lit(1)).cast("double") * F.lit(float(q))
