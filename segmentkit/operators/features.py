@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.functions.missing import clean_value
 
-MAX_LEVELS = 1_000  # a categorical with more levels is not dummy-encoded
+MAX_LEVELS = 1_000  # a categorical with more levels gets no column for each; see one_hot_long
 
 
 def fit_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
@@ -38,12 +38,23 @@ def dummy_encode(df: DataFrame, column: str, fit_on: DataFrame | None = None, dr
     return df.withColumns(dummy_columns(column, levels, drop_first))
 
 
-def one_hot_long(df: DataFrame, key: Sequence[str], column: str, levels: Sequence, drop_first: bool = True) -> DataFrame:
-    """Indicators in long form: one row per (key, level) with ``indicator`` 0 or 1."""
-    use = list(levels)[1:] if drop_first else list(levels)
-    if not use:
-        return df.select(*key, F.lit(None).cast(df.schema[column].dataType).alias("level"), F.lit(0).alias("indicator")).limit(0)
-    out = df.select(*key, column, F.explode(F.array(*[F.lit(v) for v in use])).alias("level"))
+def level_table(df: DataFrame, column: str, drop_first: bool = True) -> DataFrame:
+    """(level): the distinct non-NULL values of ``column``, without the smallest if ``drop_first``."""
+    levels = df.where(F.col(column).isNotNull()).select(F.col(column).alias("level")).distinct()
+    if not drop_first:
+        return levels
+    least = df.agg(F.min(column).alias("_sk_least"))
+    return levels.join(F.broadcast(least), F.col("level") > F.col("_sk_least")).select("level")
+
+
+def one_hot_long(df: DataFrame, key: Sequence[str], column: str, levels: DataFrame) -> DataFrame:
+    """Indicators in long form: one row per (key, level) with ``indicator`` 0 or 1.
+
+    ``levels`` has one ``level`` in each row. The levels travel as one list to every task, not
+    through the driver program, and there may be any number that fits into a row.
+    """
+    listed = levels.agg(F.collect_set("level").alias("_sk_levels"))
+    out = df.select(*key, column).join(F.broadcast(listed)).select(*key, column, F.explode("_sk_levels").alias("level"))
     return out.select(*key, "level", F.col(column).eqNullSafe(F.col("level")).cast("int").alias("indicator"))
 
 

@@ -8,9 +8,10 @@ the same distributed aggregate instead of one job per column.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,10 +156,29 @@ def continuous_features(df: DataFrame, exclude: Sequence[str] = (), threshold: i
     return schema_table(df, cols).join(counts, "column_name").select("column_name", "position", "distinct_values")
 
 
+def has_more_values(df: DataFrame, column: str, threshold: int) -> Column:
+    """Aggregate: whether ``column`` has more than ``threshold`` distinct non-missing values.
+
+    A theta sketch keeps every value's hash up to its size, and never estimates less than that
+    size beyond it. With room for more than ``threshold``, the answer is exact, and the state
+    small however many values there are.
+    """
+    kind, value = df.schema[column].dataType, clean_value(df, column)
+    if isinstance(kind, T.DecimalType):
+        value = value.cast("string")
+    elif not isinstance(kind, (T.FloatType, T.DoubleType)):
+        value = value.cast("bigint")
+    size = max(4, math.ceil(math.log2(threshold + 2)))
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, size)) > threshold, F.lit(False))
+
+
 def continuous_feature_names(df: DataFrame, exclude: Sequence[str] = (), threshold: int = 20) -> list[str]:
-    """The names from :func:`continuous_features`, in schema order (a small collect)."""
-    rows = continuous_features(df, exclude, threshold).collect()
-    return [r.column_name for r in sorted(rows, key=lambda r: r.position)]
+    """The names from :func:`continuous_features`, in schema order, without counting all values."""
+    cols = numeric_columns(df, exclude)
+    if not cols:
+        return []
+    row = df.agg(*[has_more_values(df, c, threshold).alias(c) for c in cols]).first()
+    return [c for c in cols if row[c]]
 
 
 def value_counts(df: DataFrame, column: str, name: str = "records") -> DataFrame:

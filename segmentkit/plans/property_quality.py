@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from segmentkit.functions.missing import nan_to_null, with_row_missing_count
 from segmentkit.operators import clean, profile
-from segmentkit.operators.features import fit_levels, one_hot_long
+from segmentkit.operators.features import level_table, one_hot_long
 from segmentkit.operators.histogram import histogram
 from segmentkit.operators.quantiles import approx_quantiles, exact_quantiles
 from segmentkit.operators.ranking import rank_rows, slice_rows
@@ -173,7 +173,6 @@ def property_halves(spark: SparkSession, data_dir: str) -> DataFrame:
 def fips_dummies(spark: SparkSession, data_dir: str) -> DataFrame:
     """County-code indicators in long form, the smallest code dropped."""
     df = properties(spark, data_dir)
-    levels = fit_levels(df, "fips")
-    return one_hot_long(df, KEY, "fips", levels, drop_first=True)
+    return one_hot_long(df, KEY, "fips", level_table(df, "fips"))
 
 

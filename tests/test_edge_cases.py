@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from segmentkit.functions.labels import bin_right_closed, percent_half_even, recode_exact
 from segmentkit.functions.missing import with_row_missing_count
 from segmentkit.operators import clean, hypothesis, kmeans, profile
-from segmentkit.operators.features import MinMaxScaler, dummy_encode
+from segmentkit.operators.features import MinMaxScaler, dummy_encode, level_table, one_hot_long
 from segmentkit.operators.histogram import histogram
 from segmentkit.operators.quantiles import exact_quantiles
 from segmentkit.operators.relational import latest_per_key
@@ -284,3 +284,11 @@ def test_describe_numeric_keeps_empty_columns(spark):
     got = {r.column_name: r for r in profile.describe_numeric(df, ["id"], exclude=["id"]).collect()}
     assert got["e"]["count"] == 0 and got["e"].mean is None and got["e"].q50 is None
     assert got["x"]["count"] == 2 and got["x"].q50 == 3.0 and math.isclose(got["x"].std, math.sqrt(2.0))
+
+
+def test_long_indicators_for_thousands_of_levels(spark):
+    df = spark.range(4000).select("id", F.when(F.col("id") >= 1000, F.col("id").cast("int")).alias("code"))
+    long = one_hot_long(df, ["id"], "code", level_table(df, "code"))
+    counts = long.agg(F.count("*"), F.sum("indicator"), F.min("level"), F.count_if((F.col("indicator") == 1) != F.col("id").eqNullSafe(F.col("level")))).first()
+    assert tuple(counts) == (4000 * 2999, 2999, 1001, 0)
+    assert one_hot_long(df, ["id"], "code", level_table(df.limit(0), "code")).count() == 0

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from segmentkit.functions import distributions as D
-from segmentkit.operators import hypothesis
+from segmentkit.operators import hypothesis, profile
 
 
 def _t_pdf(x, v):
@@ -157,3 +157,15 @@ def test_rank_sum_counts_pairs(spark, groups):
     first, second = ([r["_x"] for r in rows if r["_g"] == g] for g in (1, 2))
     u = sum((a > b) + (a == b) / 2 for a in first for b in second)
     assert hypothesis.mann_whitney(groups, ["id"]).first()["statistic"] == u
+
+
+def test_continuous_columns_have_more_than_twenty_values(spark):
+    """Just below, at and far above the limit, for every numeric type, with missing values."""
+    kinds = {"int": "int", "big": "bigint", "float": "float", "double": "double", "decimal": "decimal(20,3)", "byte": "tinyint"}
+    counts = (0, 1, 20, 21, 22, 33, 64, 100)
+    columns = [F.when(F.col("id") > 5, F.pmod("id", F.lit(n)) if n else F.lit(None)).cast(t).alias(f"{name}_{n}") for name, t in kinds.items() for n in counts]
+    df = spark.range(20_000).select(*columns, F.when(F.col("id") % 2 == 0, -0.0).otherwise(0.0).alias("zeros"), F.lit("x").alias("text"))
+    names = profile.continuous_feature_names(df)
+    assert names == [f"{name}_{n}" for name in kinds for n in counts if n > 20]
+    assert sorted(names) == sorted(r["column_name"] for r in profile.continuous_features(df).collect())
+    assert profile.continuous_feature_names(df.limit(0)) == []
