@@ -183,7 +183,7 @@ def perplexities(rows: DataFrame, model: Model, grams: DataFrame) -> DataFrame:
 
     A few bytes say little, so short texts are drawn towards the mean of trusted text.
     """
-    sent = rows.sparkSession.sparkContext.broadcast(model)
+    sent = rows.sparkSession.sparkContext.broadcast(tuple(model))  # executors need no class for it
 
     @F.arrow_udf("struct<surprise:double,bytes:bigint,packed:bigint,rare:array<int>,times:array<int>>")
     def read(texts: pa.Array) -> pa.Array:
