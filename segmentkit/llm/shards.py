@@ -1,9 +1,11 @@
 """Stable sharding: a weighted hash tree of regions, racks and shards.
 
-A row descends from the root. At every level each child draws a number from the hash of
-the row's key and the child's name, scaled by the child's weight, and the smallest draw
-wins. Changing the weight of one subtree only moves rows into or out of that subtree, and
-adding a shard as a subtree of its own takes rows only into itself.
+A row descends from the root, at every level into the child with the smallest draw. A shard's
+draw is an exponential number from the hash of the row's key and the shard's number, scaled by
+its weight, and a subtree's draw is the smallest in it. That is distributed like a single draw
+scaled by the subtree's whole weight, so each subtree gets its share. Since no other draw
+depends on a shard's weight, changing it only moves rows into or out of that shard, wherever it
+stands, and a new shard takes rows only into itself.
 """
 
 from __future__ import annotations
@@ -19,55 +21,34 @@ from segmentkit.sources.tables import read_table
 #: A leaf is a (shard number, weight); an inner node maps names to its children.
 Tree = Mapping[str, "Tree | tuple[int, float]"]
 
-REGIONS, RACKS, SHARDS_PER_RACK = 2, 2, 4
+RACKS, SHARDS_PER_RACK = 2, 4
 
 
 def standard_tree(shards: int) -> Tree:
-    """Regions of two racks with four shards each; shards beyond full regions stand alone.
-
-    The tree of n + 1 shards is the tree of n shards with one more subtree at the top, as
-    long as n stays within the same number of full regions.
-    """
-    full = min(shards // (RACKS * SHARDS_PER_RACK), REGIONS)
-    tree: dict[str, Tree] = {
-        f"region{r}": {
-            f"region{r}/rack{k}": {
-                f"region{r}/rack{k}/shard{s}": ((r * RACKS + k) * SHARDS_PER_RACK + s, 1.0) for s in range(SHARDS_PER_RACK)
-            }
-            for k in range(RACKS)
-        }
-        for r in range(full)
-    }
-    for s in range(full * RACKS * SHARDS_PER_RACK, shards):
-        tree[f"single{s}"] = {f"single{s}/rack": {f"single{s}/rack/shard": (s, 1.0)}}
+    """Regions of two racks with four shards each, the last ones filled as far as there are shards."""
+    tree: dict[str, dict[str, dict[str, tuple[int, float]]]] = {}
+    for shard in range(shards):
+        rack = shard // SHARDS_PER_RACK
+        tree.setdefault(f"region{rack // RACKS}", {}).setdefault(f"rack{rack}", {})[f"shard{shard}"] = (shard, 1.0)
     return tree
 
 
-def weight(node: Tree | tuple[int, float]) -> float:
-    """A subtree weighs as much as its shards together."""
-    return node[1] if isinstance(node, tuple) else sum(weight(child) for child in node.values())
-
-
-def _draw(key: Sequence[Column], name: str, of: float) -> Column:
-    """An exponential draw with rate ``of``: the smallest of several falls on each in proportion."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(name), *key), 11).cast("double") + 0.5) / float(1 << 53)
-    return -F.log(uniform) / of
+def _draw(key: Sequence[Column], node: Tree | tuple[int, float]) -> Column | None:
+    """struct(draw, shard): the smallest draw below ``node``, or None where nothing has a weight."""
+    if isinstance(node, tuple):
+        number, weight = node
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(f"shard{number}"), *key), 11).cast("double") + 0.5) / float(1 << 53)
+        return F.struct((-F.log(uniform) / weight).alias("draw"), F.lit(number).alias("shard")) if weight > 0 else None
+    below = [draw for draw in (_draw(key, child) for child in node.values()) if draw is not None]
+    return F.array_min(F.array(*below)) if below else None
 
 
 def shard_of(key: Sequence[Column], tree: Tree) -> Column:
-    """The shard that ``key`` reaches from the top of ``tree``; subtrees of weight 0 get nothing."""
-    children = [(name, node) for name, node in sorted(tree.items()) if weight(node) > 0]
-    if not children:
+    """The shard that ``key`` reaches from the top of ``tree``; those of weight 0 get nothing."""
+    draw = _draw(key, tree)
+    if draw is None:
         raise ValueError("a tree needs a shard with a weight above 0")
-    reached = [F.lit(node[0]) if isinstance(node, tuple) else shard_of(key, node) for _, node in children]
-    if len(children) == 1:
-        return reached[0]
-    draws = F.array_min(F.array(*[F.struct(_draw(key, name, weight(node)), F.lit(i)) for i, (name, node) in enumerate(children)]))
-    chosen = draws.getField("col2")
-    picked = F.when(chosen == 0, reached[0])
-    for i, shard in enumerate(reached[1:], 1):
-        picked = picked.when(chosen == i, shard)
-    return picked
+    return draw.getField("shard")
 
 
 def assign_shards(df: DataFrame, key: str, tree: Tree, grown: Tree | None = None) -> DataFrame:

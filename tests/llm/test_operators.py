@@ -293,3 +293,24 @@ def test_shards_are_gapless_and_growth_moves_rows_only_to_the_new_one(spark, odd
     assert all(400 < len(s) < 600 for s in slots.values())
     placed = shards.assign_shards(odd, "doc_id", shards.standard_tree(4))
     assert placed.count() == odd.count() and placed.where("doc_id = 0").select("shard").distinct().count() == 1
+
+
+def test_no_growth_moves_rows_between_old_shards(spark):
+    most = 40
+    places = [shards.shard_of([F.col("id")], shards.standard_tree(n)).alias(f"n{n}") for n in range(1, most + 1)]
+    rows = spark.range(4000).select(*places).collect()
+    for row in rows:
+        assert row[0] == 0 and all(after in (before, n) for n, (before, after) in enumerate(zip(row, row[1:]), 1))
+    sizes = Counter(row[-1] for row in rows)
+    assert len(sizes) == most and max(sizes.values()) < 160
+
+
+def test_a_changed_weight_moves_rows_only_into_or_out_of_its_shard(spark):
+    def tree(last):
+        return {"a": {"b": {"c": (0, 1.0), "d": (1, 2.0)}}, "e": {"f": {"g": (2, last)}}}
+
+    keys = [F.col("id")]
+    moves = Counter(map(tuple, spark.range(8000).select(shards.shard_of(keys, tree(1.0)), shards.shard_of(keys, tree(3.0)), shards.shard_of(keys, tree(0.0))).collect()))
+    assert all(more in (now, 2) and (none == now if now != 2 else none in (0, 1)) for now, more, none in moves)
+    share = Counter(more for _, more, _ in moves.elements())
+    assert abs(share[0] - 8000 / 6) < 150 and abs(share[1] - 8000 / 3) < 200 and abs(share[2] - 4000) < 220
