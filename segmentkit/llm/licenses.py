@@ -3,7 +3,9 @@
 Templates of license notices are compared with runs of as many words in a file, wherever
 its lines break: both are sparse vectors of word counts weighted by how rare the words are
 among all files, and the cosine says how alike they are. Only runs around a template's
-rarest words are looked at, and its numbers have to occur, since they tell versions apart. Files without a notice of their own take over the license of the
+rarest words are looked at. Its numbers have to occur, since they tell versions apart, and so
+do the words that tell licenses apart, without those of any other license. A notice that is
+denied is none. Rather no license is reported than a wrong one. Files without a notice of their own take over the license of the
 nearest folder above them that holds a license file, found by joining paths.
 """
 
@@ -31,30 +33,67 @@ def gnu(name: str, kind: str, version: str, date: str) -> list[str]:
     return [*short, GNU_HEADER.format(kind, version), f"{title} Version {version}, {date}"]
 
 
+def spdx(*names: str) -> list[str]:
+    return [f"SPDX-License-Identifier: {name}" for name in names]
+
+
+def gnu_spdx(name: str) -> list[str]:
+    return spdx(name, f"{name}+", f"{name}-only", f"{name}-or-later")
+
+
+def creative_commons() -> dict[str, list[str]]:
+    """Notices of the six Creative Commons licenses in their versions 3.0 and 4.0."""
+    kinds = {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }
+    found = {}
+    for version, where in (("3.0", "Unported"), ("4.0", "International")):
+        for code, kind in kinds.items():
+            title = f"Creative Commons {kind} {version}"
+            name = f"CC-{code}-{version}"
+            found[name] = [f"Licensed under CC {code} {version}", f"This work is licensed under a {title} {where} License", f"{title} {where}", title, *spdx(name)]
+    return found
+
+
 #: Notices as they stand in headers and license files, by license identifier.
 TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0", "Apache License Version 2.0, January 2004"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004", *spdx("Apache-2.0")],
     "MIT": [
-        "Released under the MIT License", "Licensed under the MIT License", "under the terms of the MIT License", "SPDX-License-Identifier: MIT", "The MIT License (MIT)",
+        "Released under the MIT License", "Licensed under the MIT License", "under the terms of the MIT License", "The MIT License (MIT)", *spdx("MIT"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the Software), to deal in the Software without restriction",
     ],
-    "GPL-2.0": [*gnu("GPL", "", "2", "June 1991"), "SPDX-License-Identifier: GPL-2.0-or-later", "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0"],
-    "GPL-3.0": [*gnu("GPL", "", "3", "29 June 2007"), "SPDX-License-Identifier: GPL-3.0-or-later", "SPDX-License-Identifier: GPL-3.0-only"],
-    "LGPL-2.1": [*gnu("LGPL", "Lesser ", "2.1", "February 1999"), "SPDX-License-Identifier: LGPL-2.1-or-later", "SPDX-License-Identifier: LGPL-2.1-only"],
-    "LGPL-3.0": [*gnu("LGPL", "Lesser ", "3", "29 June 2007"), "SPDX-License-Identifier: LGPL-3.0-or-later", "SPDX-License-Identifier: LGPL-3.0-only"],
-    "AGPL-3.0": [*gnu("AGPL", "Affero ", "3", "19 November 2007"), "SPDX-License-Identifier: AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-only"],
+    "ISC": [
+        "Released under the ISC License", "Licensed under the ISC License", "under the terms of the ISC License", *spdx("ISC"),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear",
+    ],
+    "GPL-2.0": [*gnu("GPL", "", "2", "June 1991"), *gnu_spdx("GPL-2.0")],
+    "GPL-3.0": [*gnu("GPL", "", "3", "29 June 2007"), *gnu_spdx("GPL-3.0")],
+    "LGPL-2.1": [*gnu("LGPL", "Lesser ", "2.1", "February 1999"), *gnu_spdx("LGPL-2.1")],
+    "LGPL-3.0": [*gnu("LGPL", "Lesser ", "3", "29 June 2007"), *gnu_spdx("LGPL-3.0")],
+    "AGPL-3.0": [*gnu("AGPL", "Affero ", "3", "19 November 2007"), *gnu_spdx("AGPL-3.0")],
     "BSD-3-Clause": [
-        "Use of this source code is governed by a BSD-style license", "SPDX-License-Identifier: BSD-3-Clause",
+        "Use of this source code is governed by a BSD-style license", *spdx("BSD-3-Clause"),
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
     "BSD-2-Clause": [
-        "SPDX-License-Identifier: BSD-2-Clause",
+        *spdx("BSD-2-Clause"),
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "SPDX-License-Identifier: MPL-2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
+    "MPL-1.1": ["The contents of this file are subject to the Mozilla Public License Version 1.1", "Mozilla Public License Version 1.1", *spdx("MPL-1.1")],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0", *spdx("MPL-2.0")],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0", "Eclipse Public License - v 1.0", *spdx("EPL-1.0")],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0", "Eclipse Public License - v 2.0", *spdx("EPL-2.0")],
+    **creative_commons(),
 }
+#: Words, or parts of words with hyphens, that tell licenses and their siblings apart.
+TELLING = frozenset(
+    b"spdx mit isc bsd apache mozilla eclipse gnu lesser library affero creative gpl lgpl agpl mpl epl"
+    b" sharealike alike noncommercial commercial noderivatives noderivs derivatives sa nc nd".split()
+)
+#: Words that deny a notice, and how far before and after it they do.
+DENIALS = frozenset([b"not", b"never", b"isn", b"no", b"neither", b"nor"])
+DENIED_BEFORE, DENIED_AFTER = 3, 2
 WORDS = re.compile(rb"[a-z0-9]+(?:[.-][a-z0-9]+)*")
 LIKENESS = 0.75
 #: Words that a notice may have more or fewer than its template before the rare word.
@@ -82,6 +121,11 @@ def document_frequencies(texts: DataFrame, terms: list[bytes]) -> tuple[int, dic
     return found.get(len(terms), 0), {t: found.get(i, 0) for t, i in number.items()}
 
 
+def telling(terms: list[bytes]) -> set[bytes]:
+    """Which of the telling words occur, alone or as part of a word."""
+    return TELLING.intersection(part for term in terms for part in re.split(rb"[.-]", term))
+
+
 class Matcher:
     """Cosines of runs of words with templates; words that no template has count as the rarest."""
 
@@ -99,7 +143,7 @@ class Matcher:
                 for rare in sorted(vector, key=lambda t: (-self.weight[t], t))[:2]:
                     self.around.setdefault(rare, []).append((len(self.vectors), terms.index(rare)))
                 numbers = {t for t in vector if any(48 <= c < 58 for c in t)}
-                self.vectors.append((name, len(terms), {t: v / norm for t, v in vector.items()}, numbers))
+                self.vectors.append((name, len(terms), {t: v / norm for t, v in vector.items()}, numbers, telling(terms)))
 
     def likeness(self, run: list[bytes], template: dict[bytes, float]) -> float:
         vector = {t: n * self.weight.get(t, self.rarest) for t, n in Counter(run).items()}
@@ -116,13 +160,18 @@ class Matcher:
         license_name, seen = None, set()
         for at, word in enumerate(terms):
             for number, place in self.around.get(word, ()):
-                name, size, template, numbers = self.vectors[number]
+                name, size, template, numbers, names = self.vectors[number]
+                first = at - place
+                if DENIALS.intersection(terms[max(first - DENIED_BEFORE, 0) : max(first, 0)] + terms[first + size : first + size + DENIED_AFTER]):
+                    continue
                 for start in range(max(at - place - SHIFT, 0), max(at - place + SHIFT, 0) + 1):
                     run = terms[start : start + size]
                     key = (number, *run)
                     if len(run) < size or (1.0, size) <= best or not numbers.issubset(run) or key in seen:
                         continue
                     seen.add(key)
+                    if telling(run) != names:
+                        continue
                     found = (self.likeness(run, template), size)
                     if found[0] >= self.least and found > best:
                         best, license_name = found, name

@@ -168,6 +168,45 @@ def test_notices_are_found_among_other_words_and_across_lines(spark):
     assert [found[f"{i}/x"] for i in range(len(cases))] == [name for _, name in cases]
 
 
+def test_sibling_licenses_and_denied_notices(spark):
+    """Every license by its identifier and title; none for notices that are denied or unknown."""
+    cases = [(f"x = 1  # SPDX-License-Identifier: {name}", name) for name in licenses.TEMPLATES]
+    cases += [(f"Some words. {notice}. More words.", name) for name, notices in licenses.creative_commons().items() for notice in notices]
+    cases += [
+        ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"), ("This file is not released under the MIT License", None), ("The MIT License does not apply here", None),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 2.5 Generic License", None), ("Released under the Acme License", None),
+        ("Permission to use, copy, modify, and distribute this software for any purpose\nwith or without fee is hereby granted, provided that the above copyright notice\nand this permission notice appear in all copies.", "ISC"),
+        ("The contents of this file are subject to the Mozilla Public License Version\n1.1 (the License); you may not use this file", "MPL-1.1"),
+        ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at", "EPL-2.0"),
+        ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance', "Apache-2.0"),
+    ]
+    rows = [(f"{i}/x", text) for i, (text, _) in enumerate(cases)] + [(f"n{i}/x", f"the river is of this {i}") for i in range(200)]
+    found = {r["path"]: r["license"] for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [(text, found[f"{i}/x"]) for i, (text, _) in enumerate(cases)] == cases
+
+
+def test_notices_equal_a_search_over_all_runs():
+    """Looking only around rare words finds what comparing every run with every template finds."""
+    rng = random.Random(6)
+    names = [n for n in licenses.TEMPLATES if not n.startswith("CC")]
+    terms = {w: rng.randint(0, 30) for notices in licenses.TEMPLATES.values() for n in notices for w in licenses.words(n.encode())}
+    matcher = licenses.Matcher(licenses.TEMPLATES, 1000, terms, licenses.LIKENESS)
+    for _ in range(60):
+        name = rng.choice(names)
+        notice = rng.choice(licenses.TEMPLATES[name]).split()
+        if rng.random() < 0.4:
+            notice[rng.randrange(len(notice))] = "word"
+        text = licenses.words(" ".join([*rng.choices(["river", "of", "stone"], k=8), *notice, *rng.choices(["river", "of", "stone"], k=8)]).encode())
+        best = (0.0, 0)
+        for _, size, template, numbers, telling in matcher.vectors:
+            for start in range(len(text) - size + 1):
+                run = text[start : start + size]
+                if numbers <= set(run) and licenses.telling(run) == telling:
+                    found = (matcher.likeness(run, template), size)
+                    best = max(best, found if found[0] >= licenses.LIKENESS else best)
+        assert matcher.best(b" ".join(text))[0] == best[0]
+
+
 def test_fingerprints_tell_texts_apart_and_locate_edits(spark):
     text = "\n".join(f"Line {i} of a text. It has two sentences." for i in range(50))
     edited = text.replace("Line 30 of", "Line XX of")
