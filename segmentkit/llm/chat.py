@@ -94,11 +94,6 @@ def format_conversations(events: DataFrame) -> DataFrame:
     return log.mapInArrow(fold, "conv_id bigint, turn bigint, place bigint, formatted string, loss_start bigint, loss_end bigint")
 
 
-def message_log(rows: DataFrame) -> DataFrame:
-    """Finished messages (conv_id, turn, role, text) as an event log."""
-    return rows.select("conv_id", "turn", F.lit(0).cast("bigint").alias("seq"), F.lit("message").alias("event"), "role", "text")
-
-
 def digest_conversations(turns: DataFrame) -> DataFrame:
     """Read formatted turns back and describe each conversation in one row.
 

@@ -3,14 +3,15 @@
 A fingerprint's 64 bits are cut into 16 segments, and the number of set bits in each makes
 it a point in 16 dimensions. Fingerprints that differ in d bits lie at a Manhattan distance
 of at most d, so each is put into all cells of the unit grid within half of d, and only
-those that share a cell can be that close. They are then compared exactly: two fingerprints
-differ in at most d bits if and only if some bit pattern lies within half of d of either.
-Grouping by that pattern finds each link without listing pairs, and at most 65 fingerprints
-(for d = 2) can share one, however many copies there are.
+those that share a cell can be that close. Within a cell, pairs beyond the Manhattan distance
+are passed over and all others compared bit by bit; of the links found, as many are passed on
+as it takes to hold the cell's members together. A crowded cell is divided by a finer
+segmentation, down to single bits, where at most 65 fingerprints (for d = 2) share a cell.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +27,9 @@ from segmentkit.sources.tables import read_table
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
+#: Bits of a segment, from the coarsest grid to the finest, and the most fingerprints that a cell compares before it is divided.
+SEGMENT_BITS = (4, 2, 1)
+CROWDED = 128
 #: The bits of every byte value, lowest first.
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 BYTE_BINS = np.arange(8) * 256
@@ -52,28 +56,61 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return of(text)
 
 
-def segment_counts(bits: Column) -> Column:
-    """Set bits in each of the 16 segments of four bits, packed in the same four bits."""
+def segment_counts(bits: Column, width: int = 4) -> Column:
+    """Set bits in each segment of ``width`` bits (1, 2 or 4), packed in the same bits."""
+    if width == 1:
+        return bits
     odd, even, low = F.shiftrightunsigned(bits, 1), F.lit(0x5555555555555555), F.lit(0x3333333333333333)
     both = F.shiftleft(bits.bitwiseAND(odd).bitwiseAND(even), 1)
     pairs = bits.bitwiseXOR(odd).bitwiseAND(even).bitwiseOR(both)
-    return pairs.bitwiseAND(low) + F.shiftrightunsigned(pairs, 2).bitwiseAND(low)
+    return pairs if width == 2 else pairs.bitwiseAND(low) + F.shiftrightunsigned(pairs, 2).bitwiseAND(low)
+
+
+def links_within(fingerprints: np.ndarray, max_bits: int) -> list[dict[str, int]]:
+    """Links that connect all ``fingerprints`` differing in at most ``max_bits`` bits, one fewer than they connect."""
+    values = fingerprints.view(np.uint64)
+    segments = np.bitwise_count((values[:, None] >> np.arange(0, 64, 4, dtype=np.uint64)) & np.uint64(15)).astype(np.int16)
+    root, links = list(range(len(values))), []
+
+    def find(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for i in range(1, len(values)):
+        near = np.flatnonzero(np.abs(segments[:i] - segments[i]).sum(1) <= max_bits)
+        for j in near[np.bitwise_count(values[near] ^ values[i]) <= max_bits].tolist():
+            if find(i) != find(j):
+                root[find(i)] = find(j)
+                links.append({"a": int(fingerprints[j]), "b": int(fingerprints[i])})
+    return links
 
 
 def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect any two of the distinct ``fingerprint`` values differing in
     at most ``max_bits`` bits, directly or through others that are as close."""
-    near, far = max_bits // 2, (max_bits + 1) // 2
-    masks = [sum(1 << b for b in bits) for n in range(far + 1) for bits in combinations(range(64), n)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    reach = fingerprints.select("fingerprint", F.explode(F.array(*[F.lit(m).cast("long") for m in signed])).alias("mask"))
-    reach = reach.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("pattern"), (F.bit_count("mask") <= near).alias("near"))
-    reach = reach.withColumn("cell", segment_counts(F.col("pattern")))
-    shared = reach.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high").select("cell")
-    groups = reach.join(shared, "cell", "left_semi").groupBy("pattern").agg(
-        F.min(F.when(F.col("near"), F.col("fingerprint"))).alias("a"), F.collect_set("fingerprint").alias("members")
-    )
-    return groups.where("a is not null and size(members) > 1").select("a", F.explode("members").alias("b")).where("a != b")
+
+    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    def compare(members: pa.Array) -> pa.Array:
+        found = [links_within(m.values.to_numpy(), max_bits) for m in members]
+        return pa.array(found, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+    masks = [sum(1 << b for b in bits) for n in range((max_bits + 1) // 2 + 1) for bits in combinations(range(64), n)]
+    steps = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks])
+    left, links = fingerprints, []
+    for width in SEGMENT_BITS:
+        cells = left.select("fingerprint", F.explode(steps).alias("step")).select("fingerprint", segment_counts(F.col("fingerprint").bitwiseXOR(F.col("step")), width).alias("cell"))
+        shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high").select("cell")
+        placed = cells.join(shared, "cell", "left_semi").distinct()
+        sizes = placed.groupBy("cell").agg(F.count("*").alias("members"))
+        placed = saved(placed.join(sizes, "cell"), "simhash_cells")
+        crowded = F.col("members") > (CROWDED if width > SEGMENT_BITS[-1] else 1 << 62)
+        cell = placed.where(~crowded).groupBy("cell").agg(F.collect_list("fingerprint").alias("members"))
+        links.append(cell.select(F.explode(compare("members")).alias("link")).select("link.*"))
+        left = placed.where(crowded).select("fingerprint").distinct()
+        if left.isEmpty():
+            break
+    return reduce(DataFrame.unionAll, links).distinct()
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

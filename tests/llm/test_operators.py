@@ -84,8 +84,9 @@ def test_simhash_follows_its_definition():
     assert simhash.simhash(b" \n", 3) == 0
 
 
-@pytest.mark.parametrize("bits", [1, 2, 3])
-def test_near_fingerprints_are_linked_like_brute_force(spark, bits):
+@pytest.mark.parametrize(("bits", "crowded"), [(1, 128), (2, 128), (2, 3), (3, 2)])
+def test_near_fingerprints_are_linked_like_brute_force(spark, monkeypatch, bits, crowded):
+    monkeypatch.setattr(simhash, "CROWDED", crowded)
     rng = random.Random(bits)
     values = {rng.getrandbits(64) for _ in range(15)} | {0}
     for _ in range(60):  # near copies of near copies
