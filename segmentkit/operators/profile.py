@@ -11,13 +11,24 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmentkit.functions.labels import percent_half_even
 from segmentkit.functions.missing import clean_value, is_missing, is_numeric, row_missing_count
-from segmentkit.operators.quantiles import exact_quantiles, long_numeric
+from segmentkit.operators.quantiles import exact_quantiles, long_numeric, range_ends
+
+QUARTILES = (0.25, 0.5, 0.75)
+SCHEMA_FIELDS = [("column_name", pa.string()), ("position", pa.int32()), ("data_type", pa.string())]
+SUMMARY_FIELDS = [
+    *SCHEMA_FIELDS,
+    *[(name, pa.int64()) for name in ("rows", "non_missing")],
+    *[(name, pa.float64()) for name in ("mean", "std", "min", "max")],
+    ("continuous", pa.bool_()),
+    ("ends", pa.list_(pa.float64())),
+]
 
 
 def _columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -42,11 +53,12 @@ def schema_table(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     """(column_name, position from 1 among all columns, data_type) for ``columns``."""
     wanted = set(columns) if columns is not None else None
     rows = [
-        (f.name, i + 1, f.dataType.simpleString())
+        {"column_name": f.name, "position": i + 1, "data_type": f.dataType.simpleString()}
         for i, f in enumerate(df.schema.fields)
         if wanted is None or f.name in wanted
     ]
-    return _spark(df).createDataFrame(rows, "column_name string, position int, data_type string")
+    # From an Arrow table, Spark makes a local relation: reading it starts no tasks.
+    return _spark(df).createDataFrame(pa.Table.from_pylist(rows, pa.schema(SCHEMA_FIELDS)))
 
 
 def per_column(df: DataFrame, exprs: dict[str, object], value_type: str, name: str) -> DataFrame:
@@ -74,21 +86,18 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows")).select("rows", F.lit(len(df.columns)).cast("int").alias("columns"))
 
 
-def missing_by_column(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """How many columns share each missing count: (num_rows_missing, percent_rows_missing, num_cols)."""
+def missing_by_column(df: DataFrame, exclude: Sequence[str] = (), summary: DataFrame | None = None) -> DataFrame:
+    """How many columns share each missing count: (num_rows_missing, percent_rows_missing, num_cols).
+
+    With a ``summary`` from :func:`column_summary`, the rows are not read again.
+    """
     cols = _columns(df, exclude)
-    rows = F.count(F.lit(1))
-    exprs = {
-        c: F.struct(
-            F.count_if(is_missing(df, c)).cast("bigint").alias("m"),
-            percent_half_even(F.count_if(is_missing(df, c)), rows).alias("p"),
-        )
-        for c in cols
-    }
-    wide = df.agg(*[e.alias(c) for c, e in exprs.items()])
-    shares = wide.unpivot([], cols, "column_name", "s").select(
-        F.col("s.m").alias("num_rows_missing"), F.col("s.p").alias("percent_rows_missing")
-    )
+    if summary is None:
+        missing = {c: F.struct(F.count_if(is_missing(df, c)).alias("m"), F.count(F.lit(1)).alias("n")) for c in cols}
+        counts = per_column(df, missing, "struct<m:bigint,n:bigint>", "s").select("s.m", "s.n")
+    else:
+        counts = summary.where(F.col("column_name").isin(cols)).select((F.col("rows") - F.col("non_missing")).alias("m"), F.col("rows").alias("n"))
+    shares = counts.select(F.col("m").alias("num_rows_missing"), percent_half_even(F.col("m"), F.col("n")).alias("percent_rows_missing"))
     return shares.groupBy("num_rows_missing", "percent_rows_missing").agg(F.count(F.lit(1)).alias("num_cols"))
 
 
@@ -168,6 +177,10 @@ def has_more_values(df: DataFrame, column: str, threshold: int) -> Column:
         value = value.cast("string")
     elif not isinstance(kind, (T.FloatType, T.DoubleType)):
         value = value.cast("bigint")
+    return _exceeds(value, threshold)
+
+
+def _exceeds(value: Column, threshold: int) -> Column:
     size = max(4, math.ceil(math.log2(threshold + 2)))
     return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, size)) > threshold, F.lit(False))
 
@@ -194,29 +207,59 @@ def distinct_values(df: DataFrame, column: str, name: str = "position") -> DataF
     return with_position(values, [F.col(column).asc()], name=name).withColumn(name, F.col(name).cast("int"))
 
 
-def describe_numeric(df: DataFrame, key: Sequence[str], exclude: Sequence[str] = ()) -> DataFrame:
+def _moments() -> list[Column]:
+    return [
+        F.avg("value").alias("mean"),
+        F.when(F.count("value") > 1, F.stddev_samp("value")).alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    ]
+
+
+def column_summary(df: DataFrame, threshold: int = 20) -> DataFrame:
+    """What a single scan tells about every column, as a small local table of one row per column.
+
+    ``column_name``, ``position``, ``data_type``, the table's ``rows`` and the column's
+    ``non_missing`` values. For numeric columns also ``mean``, ``std``, ``min``, ``max``,
+    whether they are ``continuous`` (more than ``threshold`` distinct values as doubles, see
+    :func:`has_more_values`), and the ``ends`` that :func:`exact_quantiles` takes for quartiles.
+    """
+    numeric = set(numeric_columns(df))
+    # Other columns only count their values. One more column has a value in every row.
+    values = [(clean_value(df, c) if c in numeric else F.when(~is_missing(df, c), 0)).cast("double").alias(c) for c in df.columns]
+    every = "_sk_rows"
+    long = df.select(*values, F.lit(0.0).alias(every)).unpivot([], [*df.columns, every], "column_name", "value").where("value is not null")
+    stats = long.groupBy("column_name").agg(
+        F.count("value").alias("non_missing"), *_moments(), _exceeds(F.col("value"), threshold).alias("continuous"), range_ends(F.col("value"), QUARTILES).alias("ends")
+    )
+    found = {r["column_name"]: r for r in stats.collect()}  # one row per column
+    rows = found[every]["non_missing"] if every in found else 0
+    table = []
+    for i, f in enumerate(df.schema.fields, 1):
+        own = found[f.name].asDict() if f.name in found else {"non_missing": 0}
+        if f.name not in numeric:
+            own = {"non_missing": own["non_missing"]}
+        table.append({**own, "column_name": f.name, "position": i, "data_type": f.dataType.simpleString(), "rows": rows})
+    return _spark(df).createDataFrame(pa.Table.from_pylist(table, pa.schema(SUMMARY_FIELDS)))
+
+
+def describe_numeric(df: DataFrame, key: Sequence[str], exclude: Sequence[str] = (), summary: DataFrame | None = None) -> DataFrame:
     """count, mean, std, min, q25, q50, q75, max for each numeric column but ``exclude``.
 
-    Moments come from one wide aggregate; quartiles from one ranked pass over the
-    unpivoted values. A column with no values keeps its row with NULL statistics.
+    Moments come from one aggregate over the unpivoted values, and quartiles from their
+    sketches and counts. A ``summary`` from :func:`column_summary` holds the moments and
+    sketches already. A column with no values keeps its row with NULL statistics.
     """
     cols = numeric_columns(df, exclude)
     long = long_numeric(df, cols, key)
-    moments = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("value").alias("mean"),
-        F.when(F.count(F.lit(1)) > 1, F.stddev_samp("value")).alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], groups=["column_name"], names=["q25", "q50", "q75"])
+    if summary is None:
+        stats, sketched = long.groupBy("column_name").agg(F.count("value").alias("n"), *_moments()), None
+    else:
+        stats = sketched = summary.where(F.col("column_name").isin(cols)).withColumnRenamed("non_missing", "n")
+    quart = exact_quantiles(long, "value", QUARTILES, groups=["column_name"], names=["q25", "q50", "q75"], sketched=sketched)
     names = schema_table(df, cols).select("column_name")
-    out = names.join(moments, "column_name", "left").join(quart.drop("n"), "column_name", "left")
-    return out.select(
-        "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-        "mean", "std", "min", "q25", "q50", "q75", "max",
-    )
+    out = names.join(stats, "column_name", "left").join(quart.drop("n"), "column_name", "left")
+    return out.select("column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def describe_categorical(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

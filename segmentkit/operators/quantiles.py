@@ -59,6 +59,12 @@ def _narrowed(rows: DataFrame, ranges: int) -> DataFrame:
     return rows.select("_gk", F.struct(F.when(inside, v).otherwise(passed).alias("value"), F.when(inside, 0).otherwise(1).alias("beyond")).alias("_at"))
 
 
+def range_ends(value: Column, probs: Sequence[float]) -> Column:
+    """Aggregate: the ends of narrow value ranges that hold the order statistics of ``probs``."""
+    ends = [min(max(q + side * MARGIN / ACCURACY, 0.0), 1.0) for q in probs for side in (-1, 1)]
+    return F.percentile_approx(value, ends, ACCURACY)
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -66,18 +72,23 @@ def exact_quantiles(
     groups: Sequence[str] = (),
     names: Sequence[str] | None = None,
     count_name: str = "n",
+    sketched: DataFrame | None = None,
 ) -> DataFrame:
     """One row per group: ``count_name`` non-missing values and one column per quantile.
 
     NULL is a group value of its own. A group whose values are all missing keeps its row
-    with n = 0 and NULL quantiles.
+    with n = 0 and NULL quantiles. A caller that has already been through the rows can pass
+    ``sketched``, a stored table of the groups with their non-missing values ``n`` and their
+    :func:`range_ends` as ``ends``, which saves the first pass.
     """
     names = list(names) if names else [_qname(q) for q in probs]
     clean = F.when(~is_missing(df, value), F.col(value).cast("double"))
     rows = df.select(_group_key(groups).alias("_gk"), clean.alias("_v"))
     checkpoint_root(df.sparkSession)
-    ends = [min(max(q + side * MARGIN / ACCURACY, 0.0), 1.0) for q in probs for side in (-1, 1)]
-    spans = rows.groupBy("_gk").agg(F.count("_v").alias("_n"), F.percentile_approx("_v", ends, ACCURACY).alias("_ends")).checkpoint()
+    if sketched is None:
+        spans = rows.groupBy("_gk").agg(F.count("_v").alias("_n"), range_ends(F.col("_v"), probs).alias("_ends")).checkpoint()
+    else:
+        spans = sketched.select(_group_key(groups).alias("_gk"), F.col("n").alias("_n"), F.col("ends").alias("_ends"))
     ranks = value_ranks(_narrowed(rows.where("_v is not null").join(bounded_broadcast(spans), "_gk"), len(probs)), "_at", ["_gk"])
     spans = spans.drop("_ends").join(ranks.groupBy("_gk").agg(F.max("upto").alias("_end")), "_gk", "left")
     first = F.col("_end") - F.col("_n")  # the rows of the groups before

@@ -26,6 +26,8 @@ _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above
 
 
 RANGE_BYTES = 128 << 20  # ranked bytes per range partition
+SLICE_CUTS = 1000  # parts of a table from which a slice takes those it needs
+SLICE_ACCURACY = 10 * SLICE_CUTS  # a cut's rank is off by at most one in so many rows
 
 
 def _input_bytes(df: DataFrame) -> int:
@@ -126,8 +128,31 @@ def rank_rows(
 def slice_rows(
     df: DataFrame, value: str, key: Sequence[str], start: int, stop: int, name: str = "position"
 ) -> DataFrame:
-    """Rows at 0-based positions ``start`` to ``stop - 1`` of the ``value`` order."""
-    ranked = rank_rows(df, value, key, name=name, start=0)
+    """Rows at 0-based positions ``start`` to ``stop - 1`` of the ``value`` order.
+
+    Only the rows near the slice are sorted. A sketch of a numeric ``value`` gives cuts between
+    which the slice must lie, and an exact count of the rows before the first cut says where
+    their positions begin. Missing values come last, and are ranked only for a slice among them.
+    """
+    from segmentkit.functions.missing import is_numeric, nan_to_null
+
+    clean, offset = nan_to_null(df, [value]), 0
+    if is_numeric(df.schema[value].dataType):
+        steps = [i / SLICE_CUTS for i in range(SLICE_CUTS + 1)]
+        present, cuts = clean.agg(F.count(value), F.percentile_approx(value, steps, SLICE_ACCURACY)).first()
+        if present:
+            # A cut's own rank is off by less than half a step, so one step further is safe.
+            first, last = start * SLICE_CUTS // present - 1, -(-stop * SLICE_CUTS // present) + 1
+            cut = lambda i: F.lit(cuts[i]).cast(df.schema[value].dataType)
+            near = F.lit(True)
+            if first > 0:
+                before = F.col(value) < cut(first) if start < present else F.col(value).isNotNull()
+                offset = clean.where(before).count()
+                near = ~F.coalesce(before, F.lit(False))
+            if last < SLICE_CUTS:
+                near = near & (F.col(value) <= cut(last))
+            clean = clean.where(near)
+    ranked = with_position(clean, sort_order(value, key), name=name, start=offset)
     return ranked.where((F.col(name) >= F.lit(start)) & (F.col(name) < F.lit(stop)))
 
 

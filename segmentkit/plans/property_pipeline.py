@@ -45,8 +45,9 @@ def profile_report(df: DataFrame, key: Sequence[str], k: float = 1.5) -> DataFra
     """Long-form profile: (section, column_name, metric, value) over shape, column info,
     numeric and text descriptions, missing values by column and by row, and outliers.
 
-    The numeric description is computed once (checkpointed, one row per column) and its
-    quartiles also give the Tukey fences of the continuous columns.
+    One scan gives the shape, the column info, the missing values by column, the moments, and
+    which columns are continuous; the quartiles of the numeric description also give the Tukey
+    fences of these.
     """
     def long(section: str, frame: DataFrame, name_col: str | None, metrics: Sequence[str]) -> DataFrame:
         name = F.col(name_col) if name_col else F.lit(None).cast("string")
@@ -55,8 +56,9 @@ def profile_report(df: DataFrame, key: Sequence[str], k: float = 1.5) -> DataFra
             F.lit(section).alias("section"), "column_name", "metric", "value"
         )
 
-    numeric = profile.describe_numeric(df, key, exclude=key).checkpoint(eager=True)
-    continuous = profile.continuous_feature_names(df, exclude=key)
+    summary = profile.column_summary(df)
+    numeric = profile.describe_numeric(df, key, exclude=key, summary=summary).checkpoint(eager=True)
+    continuous = [r["column_name"] for r in summary.where("continuous").collect() if r["column_name"] not in key]
     fences = numeric.where(F.col("column_name").isin(continuous)).select(
         "column_name",
         (F.col("q25") - F.lit(k) * (F.col("q75") - F.col("q25"))).alias("lower"),
@@ -68,11 +70,12 @@ def profile_report(df: DataFrame, key: Sequence[str], k: float = 1.5) -> DataFra
         F.first("lower").alias("lower"),
         F.first("upper").alias("upper"),
     )
-    by_col = profile.missing_by_column(df, exclude=key).withColumn("name", F.col("num_rows_missing").cast("string"))
+    shape = summary.agg(F.max("rows").alias("rows"), F.count(F.lit(1)).alias("columns"))
+    by_col = profile.missing_by_column(df, exclude=key, summary=summary).withColumn("name", F.col("num_rows_missing").cast("string"))
     by_row = profile.missing_by_row(df, exclude=key).withColumn("name", F.col("num_cols_missing").cast("string"))
     parts = [
-        long("shape", profile.table_shape(df), None, ["rows", "columns"]),
-        long("info", profile.column_info(df), "column_name", ["position", "data_type", "non_missing"]),
+        long("shape", shape, None, ["rows", "columns"]),
+        long("info", summary, "column_name", ["position", "data_type", "non_missing"]),
         long("numeric", numeric, "column_name", ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
         long("categorical", profile.describe_categorical(df), "column_name", ["count", "unique", "top", "freq"]),
         long("missing_by_column", by_col, "name", ["percent_rows_missing", "num_cols"]),

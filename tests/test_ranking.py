@@ -3,6 +3,7 @@ without a single-partition window over the rows."""
 
 from pyspark.sql import functions as F
 
+from segmentkit.operators import ranking
 from segmentkit.operators.profile import distinct_values
 from segmentkit.operators.ranking import rank_rows, slice_rows, with_position
 
@@ -40,6 +41,26 @@ def test_slice_positions_start_at_zero(spark):
     assert got == [(10, 39), (11, 38), (12, 37)]
 
 
+def test_slices_rank_only_the_rows_near_them(spark, monkeypatch):
+    tied = F.when(F.col("id") % 3 == 0, 500.0).when(F.col("id") % 50 == 1, None).when(F.col("id") % 50 == 2, float("nan")).otherwise(F.col("id") * 7919 % 10007)
+    df = spark.range(20000).select("id", tied.cast("double").alias("v")).repartition(5).cache()
+    everything = sorted((r.v is None or r.v != r.v, r.v if r.v == r.v and r.v is not None else 0, r.id) for r in df.collect())
+    ranked, positions = [], ranking.with_position
+    monkeypatch.setattr(ranking, "with_position", lambda rows, *a, **k: ranked.append(rows.count()) or positions(rows, *a, **k))
+    present = sum(not missing for missing, _, _ in everything)
+    for start, stop in ((0, 5), (900, 1100), (7000, 7010), (15000, 15500), (present - 3, present + 3), (present + 10, present + 20), (19990, 30000), (25000, 25010), (5, 5)):
+        got = sorted((r.position, r.id) for r in slice_rows(df, "v", ["id"], start, stop).collect())
+        assert got == [(i, everything[i][2]) for i in range(start, min(stop, len(everything)))]
+    assert ranked[0] < 200 and ranked[3] < 700 and ranked[5] == len(everything) - present
+
+
+def test_slices_of_small_and_text_columns(spark):
+    df = spark.createDataFrame([(1, "b", 2), (2, "a", 2), (3, None, None)], "id long, s string, n int")
+    assert [(r.id, r.position) for r in slice_rows(df, "s", ["id"], 0, 2).orderBy("position").collect()] == [(2, 0), (1, 1)]
+    assert [(r.id, r.position) for r in slice_rows(df, "n", ["id"], 1, 3).orderBy("position").collect()] == [(2, 1), (3, 2)]
+    assert slice_rows(df.limit(0), "n", ["id"], 0, 5).count() == 0
+
+
 def test_plan_has_no_python_and_gathers_only_partition_counts(spark):
     df = spark.range(100).select("id", F.col("id").cast("double").alias("v"))
     ranked = with_position(df, [F.col("v").asc(), F.col("id").asc()])

@@ -169,3 +169,16 @@ def test_continuous_columns_have_more_than_twenty_values(spark):
     assert names == [f"{name}_{n}" for name in kinds for n in counts if n > 20]
     assert sorted(names) == sorted(r["column_name"] for r in profile.continuous_features(df).collect())
     assert profile.continuous_feature_names(df.limit(0)) == []
+
+
+def test_column_summary_agrees_with_the_single_profiles(spark):
+    odd = F.when(F.col("id") % 7 == 0, float("nan")).when(F.col("id") % 5 == 0, None).otherwise(F.col("id") * 0.5)
+    df = spark.range(300).select("id", odd.alias("x"), (F.col("id") % 4).cast("int").alias("few"), F.when(F.col("id") > 9, "t").alias("text"), F.lit(None).cast("double").alias("none"))
+    for table in (df, df.limit(1), df.limit(0)):
+        summary = profile.column_summary(table)
+        rows = {tuple(r) for r in summary.select("column_name", "position", "data_type", "non_missing").collect()}
+        assert rows == {tuple(r) for r in profile.column_info(table).collect()}
+        assert {r.rows for r in summary.collect()} == {table.count()}
+        assert [r.column_name for r in summary.where("continuous").orderBy("position").collect()] == profile.continuous_feature_names(table)
+        for mode in (lambda s: profile.missing_by_column(table, ["id"], summary=s), lambda s: profile.describe_numeric(table, ["id"], ["id"], summary=s)):
+            assert sorted(mode(summary).collect(), key=str) == sorted(mode(None).collect(), key=str)
