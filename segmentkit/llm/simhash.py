@@ -97,7 +97,8 @@ def near_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
     masks = [sum(1 << b for b in bits) for n in range((max_bits + 1) // 2 + 1) for bits in combinations(range(64), n)]
     steps = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks])
-    left, links = fingerprints, []
+    # Distinct fingerprints are few bytes in few partitions, but each becomes many cells: deal them out first.
+    left, links = fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))), []
     for width in SEGMENT_BITS:
         cells = left.select("fingerprint", F.explode(steps).alias("step")).select("fingerprint", segment_counts(F.col("fingerprint").bitwiseXOR(F.col("step")), width).alias("cell"))
         shared = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high").select("cell")
