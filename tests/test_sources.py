@@ -50,6 +50,27 @@ def test_csv_empty_string_reads_back_as_missing(spark):
     assert read_csv(spark, path, schema=df.schema).first().s is None
 
 
+def test_several_tasks_share_one_csv_file(spark, tmp_path):
+    texts = ["two\nlines", "\r\n", "C:\\new\\\\", "\\\n\\", 'a "quoted\\" part, and more', "plain", None]
+    df = spark.createDataFrame([(i, texts[i % len(texts)]) for i in range(4000)], "id long, `a.text` string").coalesce(1)
+    path = write_csv(df, f"{tmp_path}/out")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        back = read_csv(spark, path, df.schema)
+        parts = back.select(F.input_file_name().alias("file"), F.spark_partition_id().alias("part")).distinct().collect()
+        assert sorted(back.collect()) == sorted(df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len({r.file for r in parts}) == 1 and len(parts) > 3
+
+
+def test_csv_of_other_programs_keeps_backslashes_and_quoted_line_breaks(spark, tmp_path):
+    (tmp_path / "other.csv").write_text('id,path\n1,C:\\new\n2,"two\nlines"\n')
+    rows = read_csv(spark, f"{tmp_path}/other.csv", foreign=True).collect()
+    assert sorted(map(tuple, rows)) == [(1, "C:\\new"), (2, "two\nlines")]
+
+
 def test_csv_without_schema_infers_types(spark):
     df = spark.createDataFrame([(1, 2.5, "x")], "a long, b double, c string")
     path = write_csv(df, f"{tempfile.mkdtemp(prefix='csv-')}/out")
