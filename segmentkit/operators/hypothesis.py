@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from segmentkit.config import checkpoint_root
 from segmentkit.functions.distributions import f_upper, normal_two_sided, t_two_sided, t_upper
 from segmentkit.functions.missing import clean_value
 from segmentkit.operators.quantiles import exact_quantiles, value_ranks
+from segmentkit.operators.ranking import centred_ranks
 
 ALPHA = 0.05
 RESULT_COLUMNS = ["n1", "n2", "statistic", "df", "p_value", "decision"]
@@ -123,19 +123,19 @@ def spearman(df: DataFrame, x: str, y: str, key: Sequence[str], alpha: float = A
     """Rank correlation over complete pairs (n1 pairs, n2 NULL) with a Student t tail."""
     pairs = df.select(*key, clean_value(df, x).cast("double").alias("_x"), clean_value(df, y).cast("double").alias("_y"))
     pairs = pairs.where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    checkpoint_root(df.sparkSession)
-    # Equal pairs become one row with a count before anything is joined.
-    pairs = pairs.groupBy("_x", "_y").agg(F.count(F.lit(1)).cast("double").alias("_w")).checkpoint()
-    rx = average_ranks(pairs, "_x", weight="_w").select("_x", F.col("_rank").alias("_rx"))
-    ry = average_ranks(pairs, "_y", weight="_w").select("_y", F.col("_rank").alias("_ry"))
-    total = pairs.agg(F.coalesce(F.sum("_w"), F.lit(0.0)).alias("n1"))
-    middle = (F.col("n1") + 1) / 2
-    ranked = pairs.join(rx, "_x").join(ry, "_y").crossJoin(F.broadcast(total)).select("_w", (F.col("_rx") - middle).alias("_dx"), (F.col("_ry") - middle).alias("_dy"))
-    row = ranked.agg(
-        F.coalesce(F.sum("_w"), F.lit(0.0)).alias("n1"),
-        F.sum(F.col("_w") * F.col("_dx") * F.col("_dy")).alias("_c"),
-        F.sqrt(F.sum(F.col("_w") * F.col("_dx") * F.col("_dx"))).alias("_sx"),
-        F.sqrt(F.sum(F.col("_w") * F.col("_dy") * F.col("_dy"))).alias("_sy"),
+    # Equal pairs become one row with a count. The ranks of y attach where the pairs lie sorted;
+    # for x, sums over the pairs of each value are enough.
+    pairs = pairs.groupBy("_x", "_y").agg(F.count(F.lit(1)).alias("_w"))
+    pairs = centred_ranks(pairs, "_y", "_w", "_dy")
+    sums = [F.sum(F.col("_w") * F.col("_dy")).alias("_c"), F.sum(F.col("_w") * F.col("_dy") * F.col("_dy")).alias("_yy")]
+    per_x = average_ranks(pairs, "_x", extra=sums, weight="_w")
+    total = per_x.agg(F.coalesce(F.sum("_t"), F.lit(0.0)).alias("n"))
+    per_x = per_x.crossJoin(F.broadcast(total)).withColumn("_dx", F.col("_rank") - (F.col("n") + 1) / 2)
+    row = per_x.agg(
+        F.coalesce(F.sum("_t"), F.lit(0.0)).alias("n1"),
+        F.sum(F.col("_dx") * F.col("_c")).alias("_c"),
+        F.sqrt(F.sum(F.col("_t") * F.col("_dx") * F.col("_dx"))).alias("_sx"),
+        F.sqrt(F.sum("_yy")).alias("_sy"),
     )
     rho = F.try_divide(F.col("_c"), F.col("_sx") * F.col("_sy"))
     row = row.select("n1", F.lit(None).cast("double").alias("n2"), rho.alias("_rho"), (F.col("n1") - 2).alias("_df"))

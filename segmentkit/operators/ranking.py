@@ -15,10 +15,13 @@ session's checkpoint folder, which also cuts the lineage before the second pass.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from segmentkit.config import checkpoint_root
 
@@ -51,20 +54,86 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return max(configured, _input_bytes(df) // RANGE_BYTES)
 
 
+def _sums_before(amount: str, name: str, value: str | None = None):
+    """A pass over sorted partitions that appends ``name``: the sum of ``amount`` over the rows
+    before this one in its partition, or over those before its ``value`` begins there."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, before, last = 0, 0, None
+        for batch in batches:
+            if not len(batch):
+                continue
+            amounts = batch[amount].to_numpy(zero_copy_only=False)
+            sums = total + np.cumsum(amounts)
+            total = int(sums[-1])
+            sums = sums - amounts
+            if value is not None:
+                values = batch[value].to_numpy(zero_copy_only=False)
+                begins = np.concatenate([[last is None or values[0] != last], values[1:] != values[:-1]])
+                sums = np.maximum.accumulate(np.where(begins, sums, before))
+                before, last = int(sums[-1]), values[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums, pa.int64())], [*batch.schema.names, name])
+
+    return add_up
+
+
+def _with_long(schema: T.StructType, name: str) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(name, T.LongType())])
+
+
 def running_totals(df: DataFrame, order: Sequence[Column], amount: str, name: str) -> DataFrame:
     """Append ``name``: the sum of ``amount`` over this row and all before it in ``order``.
 
-    Like :func:`with_position`, but adding up an integer column: each range of the order
-    sums its own rows, and takes the total of the ranges before it.
+    Like :func:`with_position`, but adding up an integer column without NULLs: each range of
+    the order sums its rows where they lie, and takes the total of the ranges before it. Rows
+    are shuffled once.
     """
     checkpoint_root(df.sparkSession)
-    tagged = df.repartitionByRange(_partitions(df, None), *order).withColumn("_sk_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranges = df.repartitionByRange(_partitions(df, None), *order).sortWithinPartitions(*order)
+    summed = ranges.mapInArrow(_sums_before(amount, "_sk_before"), _with_long(df.schema, "_sk_before"))
+    tagged = summed.withColumn("_sk_part", F.spark_partition_id()).checkpoint(eager=True)
     earlier = Window.orderBy("_sk_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
     offsets = tagged.groupBy("_sk_part").agg(F.sum(amount).alias("_sk_sum"))
     offsets = offsets.select("_sk_part", F.coalesce(F.sum("_sk_sum").over(earlier), F.lit(0)).alias("_sk_offset"))
-    inside = Window.partitionBy("_sk_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = tagged.withColumn(name, F.sum(amount).over(inside)).join(offsets, "_sk_part")
-    return summed.withColumn(name, (F.col(name) + F.col("_sk_offset")).cast("bigint")).drop("_sk_part", "_sk_offset")
+    upto = (F.col("_sk_offset") + F.col("_sk_before") + F.col(amount)).cast("bigint")
+    return tagged.join(F.broadcast(offsets), "_sk_part").withColumn(name, upto).drop("_sk_part", "_sk_before", "_sk_offset")
+
+
+def centred_ranks(df: DataFrame, value: str, weight: str, name: str) -> DataFrame:
+    """Append ``name``: the average rank of the row's ``value``, less the mean of all ranks.
+
+    A row counts as often as its integer ``weight`` says. The centred rank is half of what lies
+    below the value less half of what lies above it. Both sums are taken in sorted ranges of the
+    rows, once in each direction, so nothing is joined on the value, and the rows of a frequent
+    value may fill many ranges. ``value`` is a number without NULL and NaN.
+    """
+    checkpoint_root(df.sparkSession)
+    others = [F.col(c) for c in df.columns if c != value]  # they divide a frequent value
+    rows = df.repartitionByRange(_partitions(df, None), F.col(value), *others).withColumn("_sk_part", F.spark_partition_id())
+    for order, side in ((F.col(value).asc(), "_sk_below"), (F.col(value).desc(), "_sk_above")):
+        rows = rows.sortWithinPartitions(order).mapInArrow(_sums_before(weight, side, value), _with_long(rows.schema, side))
+    rows = rows.checkpoint(eager=True)
+    ends = [F.min(value).alias("low"), F.max(value).alias("high"), F.max("_sk_below").alias("below_high"), F.max("_sk_above").alias("above_low")]
+    ranges = sorted(rows.groupBy("_sk_part").agg(F.sum(weight).alias("total"), *ends).collect())  # one row per range
+    # A value that goes on in the next range has what lies below it in the first range that
+    # holds it, and what lies above it in the last.
+    below, above, below_value, above_value = {}, {}, {}, {}
+    for known, by_value, near, far, inside, parts in (
+        (below, below_value, "low", "high", "below_high", ranges),
+        (above, above_value, "high", "low", "above_low", ranges[::-1]),
+    ):
+        passed = 0
+        for r in parts:
+            known[r["_sk_part"]] = passed
+            by_value.setdefault(r[near], passed)
+            by_value.setdefault(r[far], passed + r[inside])
+            passed += r["total"]
+    table = [(p := r["_sk_part"], r["low"], r["high"], below[p], above[p], below_value[r["low"]], above_value[r["high"]]) for r in ranges]
+    kind = df.schema[value].dataType.simpleString()
+    sides = df.sparkSession.createDataFrame(table, f"_sk_part int, _sk_low {kind}, _sk_high {kind}, _sk_b long, _sk_a long, _sk_low_b long, _sk_high_a long")
+    lower = F.when(F.col(value) == F.col("_sk_low"), F.col("_sk_low_b")).otherwise(F.col("_sk_b") + F.col("_sk_below"))
+    upper = F.when(F.col(value) == F.col("_sk_high"), F.col("_sk_high_a")).otherwise(F.col("_sk_a") + F.col("_sk_above"))
+    return rows.join(F.broadcast(sides), "_sk_part").select(*df.columns, ((lower - upper) / 2).alias(name))
 
 
 def with_position(

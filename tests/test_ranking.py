@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from segmentkit.operators import ranking
 from segmentkit.operators.profile import distinct_values
-from segmentkit.operators.ranking import rank_rows, slice_rows, with_position
+from segmentkit.operators.ranking import centred_ranks, rank_rows, running_totals, slice_rows, with_position
 
 
 def _plan(df):
@@ -75,3 +75,32 @@ def test_distinct_values_are_numbered_in_code_point_order(spark):
     df = spark.createDataFrame([("b",), ("B",), ("a",), (None,), ("b",)], "s string")
     got = [(r.s, r.position) for r in distinct_values(df, "s").orderBy("position").collect()]
     assert got == [("B", 1), ("a", 2), ("b", 3)]
+
+
+def test_running_totals_shuffle_rows_once(spark):
+    df = spark.range(3000).select("id", (F.col("id") * 7919 % 3001).alias("v"), (F.col("id") % 5).alias("n")).repartition(6)
+    summed = running_totals(df, [F.col("v").asc()], "n", "upto")
+    total, expected = 0, {}
+    for row in sorted(df.collect(), key=lambda r: r.v):
+        total += row.n
+        expected[row.id] = total
+    assert {r.id: r.upto for r in summed.collect()} == expected
+    plan = _plan(summed)
+    assert "SortMergeJoin" not in plan and plan.count("hashpartitioning") <= 1  # only the sums of the ranges
+
+
+def test_centred_ranks_of_values_that_fill_several_ranges(spark):
+    # Half of the rows share one value, and a few more share the smallest and the greatest.
+    v = F.when(F.col("id") % 2 == 0, 50.0).when(F.col("id") % 7 == 0, -1.0).when(F.col("id") % 11 == 0, 999.0).otherwise(F.col("id") % 97)
+    df = spark.range(25000).select("id", v.cast("double").alias("v"), (F.col("id") % 3 + 1).alias("w"))
+    expected, below = {}, 0
+    weights = {}
+    for row in df.collect():
+        weights[row.v] = weights.get(row.v, 0) + row.w
+    total = sum(weights.values())
+    for value in sorted(weights):
+        expected[value] = (below + 1 + below + weights[value]) / 2 - (total + 1) / 2
+        below += weights[value]
+    found = centred_ranks(df.repartition(5), "v", "w", "rank").collect()
+    assert len(found) == 25000 and all(r.rank == expected[r.v] for r in found)
+    assert centred_ranks(df.limit(0), "v", "w", "rank").count() == 0
