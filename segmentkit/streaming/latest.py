@@ -7,18 +7,22 @@ ids once). A late row with an older date therefore never replaces newer ones, on
 same date joins them and a newer one replaces them; merging a batch twice changes
 nothing, because the merge only takes maxima and removes copies.
 
-Parcels are dealt to buckets, and a merge reads and writes only the buckets that its batch
-touches. A version is a small table naming the folder of every bucket, committed by
-``_SUCCESS``; readers use the newest committed version, so a merge that died half-way leaves
-the previous version in force and is simply redone. Versions are read from files, so no
-lineage builds up across batches.
+Parcels are dealt to buckets by the last bits of a hash, and a merge reads and writes only the
+buckets that its batch touches. A bucket that gets too many parcels is divided by the next bits
+when it is written, so buckets keep their size while the table grows, and a small batch
+rewrites a small part of a large table. A version is a small table naming the folder of every
+bucket, committed by ``_SUCCESS``; readers use the newest committed version, so a merge that
+died half-way leaves the previous version in force and is simply redone. Versions are read from
+files, so no lineage builds up across batches.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +40,10 @@ LATEST_SCHEMA = T.StructType(
         T.StructField("logerror", T.DoubleType()),
     ]
 )
-BUCKETS = 16
-VERSION_SCHEMA = "buckets int, bucket int, folder string"  # a row without a bucket keeps their number
+#: Parcels from which on a bucket is divided.
+BUCKET_PARCELS = 200_000
+#: A bucket holds the parcels whose hash ends in the ``bits`` bits of ``bucket``; without parcels it has no folder.
+VERSION_SCHEMA = "bits int, bucket bigint, parcels bigint, folder string"
 _VERSION = re.compile(r"^version-(\d{12})-[0-9a-f]+$")
 
 
@@ -70,10 +76,29 @@ def current_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return best
 
 
-def bucket_folders(spark: SparkSession, version: str) -> tuple[int, dict[int, str]]:
-    """The number of buckets, and the folder under the table's root of each that has rows."""
-    rows = spark.read.schema(VERSION_SCHEMA).parquet(version).collect()  # at most one row per bucket, and one more
-    return rows[0]["buckets"], {r["bucket"]: r["folder"] for r in rows if r["bucket"] is not None}
+class Bucket(NamedTuple):
+    parcels: int = 0  # about so many
+    folder: str | None = None  # under the table's root
+
+
+def read_buckets(spark: SparkSession, version: str) -> dict[tuple[int, int], Bucket]:
+    """The buckets of a version by their (bits, bucket). Every parcel belongs to exactly one."""
+    rows = spark.read.schema(VERSION_SCHEMA).parquet(version).collect()  # one row per bucket
+    return {(r["bits"], r["bucket"]): Bucket(r["parcels"], r["folder"]) for r in rows}
+
+
+def _placed(rows: DataFrame, buckets: Iterable[tuple[int, int]]) -> DataFrame:
+    """``rows`` in one of ``buckets``, with the ``bits`` and ``bucket`` of it."""
+    buckets = list(buckets)
+    ends = [F.struct(F.lit(n).alias("bits"), F.xxhash64("parcelid").bitwiseAND(F.lit((1 << n) - 1).cast("bigint")).alias("bucket")) for n in sorted({n for n, _ in buckets})]
+    known = rows.sparkSession.createDataFrame(buckets, "bits int, bucket bigint")
+    return rows.select("*", F.inline(F.array(*ends))).join(F.broadcast(known), ["bits", "bucket"], "left_semi")
+
+
+def _divided(place: tuple[int, int], parcels: int, most: int) -> list[tuple[int, int]]:
+    """The bucket itself, or those that replace it when it has more than ``most`` parcels."""
+    (bits, bucket), more = place, max(0, math.ceil(math.log2(max(1, parcels) / most)))
+    return [(bits + more, bucket + (i << bits)) for i in range(1 << more)]
 
 
 def _read_folders(spark: SparkSession, root: str, folders: Iterable[str]) -> DataFrame:
@@ -83,32 +108,37 @@ def _read_folders(spark: SparkSession, root: str, folders: Iterable[str]) -> Dat
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     found = current_version(spark, root)
-    return None if found is None else _read_folders(spark, root, bucket_folders(spark, found[1])[1].values())
+    return None if found is None else _read_folders(spark, root, [b.folder for b in read_buckets(spark, found[1]).values() if b.folder])
 
 
-def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, buckets: int = BUCKETS) -> int:
+def upsert_latest(spark: SparkSession, root: str, batch: DataFrame, bucket_parcels: int = BUCKET_PARCELS) -> int:
     """Merge ``batch`` into the table at ``root`` and commit it as the version after the current one.
 
-    Merging is idempotent, so a batch that a stream replays changes nothing. ``buckets``
-    counts when the table is new; it keeps that number.
+    Merging is idempotent, so a batch that a stream replays changes nothing. Buckets with more
+    than ``bucket_parcels`` parcels are divided when the batch touches them.
     """
     found = current_version(spark, root)
     version = 0 if found is None else found[0] + 1
-    buckets, folders = (buckets, {}) if found is None else bucket_folders(spark, found[1])
-    bucket = F.pmod(F.xxhash64("parcelid"), F.lit(buckets)).cast("int")
+    buckets = {(0, 0): Bucket()} if found is None else read_buckets(spark, found[1])
     name = f"{version:012d}-{uuid.uuid4().hex[:8]}"
     fresh = latest_rows(batch).persist()
     try:
-        touched = [r["bucket"] for r in fresh.select(bucket.alias("bucket")).distinct().collect()]
+        arrived = _placed(fresh, buckets).groupBy("bits", "bucket").agg(F.approx_count_distinct("parcelid").alias("parcels")).collect()
+        touched = {(r["bits"], r["bucket"]): r["parcels"] for r in arrived}
         if touched:
-            stored = _read_folders(spark, root, [folders[b] for b in touched if b in folders])
-            merged = merge_latest(stored, fresh).withColumn("bucket", bucket)
+            before = {place: buckets.pop(place) for place in touched}
+            places = [new for place, more in touched.items() for new in _divided(place, before[place].parcels + more, bucket_parcels)]
+            stored = _read_folders(spark, root, [b.folder for b in before.values() if b.folder])
+            merged = _placed(merge_latest(stored, fresh), places)
             # Few files for each bucket; Spark splits one that a busy parcel makes large.
-            merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(f"{root.rstrip('/')}/rows-{name}")
+            folder = f"{root.rstrip('/')}/rows-{name}"
+            merged.hint("rebalance", F.col("bits"), F.col("bucket")).write.partitionBy("bits", "bucket").parquet(folder)
+            written = spark.read.schema(merged.schema).parquet(folder).groupBy("bits", "bucket").agg(F.approx_count_distinct("parcelid").alias("parcels"))
+            buckets |= dict.fromkeys(places, Bucket())
+            buckets |= {(r["bits"], r["bucket"]): Bucket(r["parcels"], f"rows-{name}/bits={r['bits']}/bucket={r['bucket']}") for r in written.collect()}
     finally:
         fresh.unpersist()
-    folders |= {b: f"rows-{name}/bucket={b}" for b in touched}
-    rows = [(buckets, None, None), *[(buckets, b, folder) for b, folder in sorted(folders.items())]]
+    rows = [(*place, *bucket) for place, bucket in sorted(buckets.items())]
     spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.parquet(f"{root.rstrip('/')}/version-{name}")
     return version
 

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from segmentkit.schemas import TRANSACTIONS
-from segmentkit.streaming.latest import bucket_folders, current_version, latest_rows, read_latest, run_latest_stream, upsert_latest
+from segmentkit.streaming.latest import current_version, latest_rows, read_buckets, read_latest, run_latest_stream, upsert_latest
 
 D = dt.date
 
@@ -66,14 +66,25 @@ def test_stream_resumes_without_losing_or_double_counting(spark):
     assert _ids(again) == _expected()
 
 
-def test_a_merge_leaves_the_files_of_untouched_buckets_in_use(spark, tmp_path):
-    root = str(tmp_path)
-    first = [(i, i, 0.5, D(2017, 1, 1)) for i in range(100)]
-    upsert_latest(spark, root, spark.createDataFrame(first, TRANSACTIONS), buckets=8)
-    before = bucket_folders(spark, current_version(spark, root)[1])[1]
-    upsert_latest(spark, root, spark.createDataFrame([(200, 7, 0.1, D(2018, 1, 1))], TRANSACTIONS))
-    buckets, after = bucket_folders(spark, current_version(spark, root)[1])
-    assert buckets == 8 and len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
-    assert _ids(read_latest(spark, root)) == {(i, i) for i in range(100) if i != 7} | {(200, 7)}
+def test_buckets_divide_so_that_a_small_batch_rewrites_a_small_part(spark, tmp_path):
+    root, most = str(tmp_path), 100
+    day = F.lit("2017-01-01").cast("date").alias("transactiondate")
+    parcels = spark.range(20000).select("id", F.col("id").alias("parcelid"), F.lit(0.5).alias("logerror"), day)
+    upsert_latest(spark, root, parcels.where("id < 2000"), bucket_parcels=most)
+    few = read_buckets(spark, current_version(spark, root)[1])
+    upsert_latest(spark, root, parcels.where("id >= 2000"), bucket_parcels=most)
+    before = read_buckets(spark, current_version(spark, root)[1])
+    assert len(before) > 4 * len(few) > 40 and max(b.parcels for b in before.values()) < 2 * most
+
+    # 20 new sales, and one parcel that is sold far more often than a bucket has parcels.
+    batch = [(30000 + i, i * 911, 0.1, D(2018, 1, 1)) for i in range(20)] + [(40000 + i, 7, 0.1, D(2018, 1, 1)) for i in range(500)]
+    upsert_latest(spark, root, spark.createDataFrame(batch, TRANSACTIONS), bucket_parcels=most)
+    after = read_buckets(spark, current_version(spark, root)[1])
+    rewritten = [b.parcels for place, b in after.items() if before.get(place) != b]
+    assert 0 < sum(rewritten) < 0.2 * 20000 and len(after) < len(before) + 25
+    assert sum(2.0**-bits for bits, _ in after) == 1  # the buckets cover every hash once
+    sold = {r[1] for r in batch}
+    assert _ids(read_latest(spark, root)) == {(i, i) for i in range(20000) if i not in sold} | {r[:2] for r in batch}
+
     upsert_latest(spark, root, spark.createDataFrame([], TRANSACTIONS))
-    assert read_latest(spark, root).count() == 100
+    assert read_buckets(spark, current_version(spark, root)[1]) == after
